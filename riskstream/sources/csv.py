@@ -33,9 +33,22 @@ def read_csv_typed(
 ) -> DataFrame:
     """A CSV file with a header, with the given schema or inferred types. Empty fields are null."""
     schema = schema or infer_csv_schema(spark, path, sampling_ratio)
-    return spark.read.option("header", "true").schema(schema).csv(path)
+    return (
+        spark.read.option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .schema(schema)
+        .csv(path)
+    )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a CSV folder with a header; nulls are empty fields and text is quoted where needed."""
-    df.write.mode("errorifexists").option("header", "true").csv(path)
+    """Write a CSV folder with a header; nulls are empty fields, text is quoted where needed and
+    kept exactly (Spark's writer trims surrounding spaces unless told not to)."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
