@@ -19,11 +19,18 @@ def stream_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    schema: StructType,
+    schema: StructType | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read a table as a file stream: new files under its path arrive as micro-batches."""
-    reader = spark.readStream.schema(schema)
+    """Read a table as a file stream: its files arrive as micro-batches, and new files added to
+    a table folder later arrive as new batches. A table stored as a single file is streamed from
+    its folder with a file-name filter."""
+    path = table_path(data_dir, name)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(schema or batch.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(data_dir, name))
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
