@@ -119,9 +119,22 @@ def check_keys(tables: dict[str, DataFrame], parents: dict[str, str], key: str)
 
 
 def overwrite_table(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a managed catalog table with the rows of ``df``."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Create or replace a catalog table with the rows of ``df``, whole.
+
+    When the catalog does not know the table but its warehouse folder is still there (a
+    catalog that lives only as long as its session), that folder is attached as the table
+    again and its rows are replaced, so a rerun in a new session gives the same table.
+    """
+    spark = df.sparkSession
+    try:
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    except Exception as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+        spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
+        df.write.insertInto(name, overwrite=True)
+    return spark.table(name)
 
 
 def ensure_tables(spark: SparkSession, location: str, schemas: dict[str, StructType]) -> DataFrame:
