@@ -119,6 +119,22 @@ def list_texts(path: str) -> Column:
 # Filters, projections, grouping and paging.
 
 
+def validate(docs: DataFrame, rules: dict, required: list[str]) -> DataFrame:
+    """Strict validation: ``violations`` lists 'missing:<member>' for each absent required
+    member and 'type:<member>' for each present member whose JSON type fails its rule (JSON
+    null fails every rule), sorted; ``valid`` is true when there are none. ``rules`` maps a
+    top-level member to a check such as ``functions.json.is_string``."""
+    problems = []
+    for member in sorted(set(rules) | set(required)):
+        v = field(f"$.{member}")
+        if member in required:
+            problems.append(F.when(v.isNull(), F.lit(f"missing:{member}")))
+        if member in rules:
+            problems.append(F.when(v.isNotNull() & ~rules[member](v), F.lit(f"type:{member}")))
+    violations = F.array_sort(F.filter(F.array(*problems), lambda p: p.isNotNull()))
+    return docs.withColumn("violations", violations).withColumn("valid", F.size("violations") == 0)
+
+
 def find(docs: DataFrame, condition: Column) -> DataFrame:
     """Documents whose condition is true (a null condition drops the document)."""
     return docs.filter(condition)

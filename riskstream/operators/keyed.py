@@ -82,26 +82,15 @@ def check_keys(tables: dict[str, DataFrame], parents: dict[str, str], key: str)
     """
     findings = []
     for name, df in tables.items():
-        k = F.col(key)
-        nulls = (
-            df.filter(k.isNull())
-            .agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 0)
-            .select(
-                F.lit(name).alias("table_name"),
-                F.lit("null_key").alias("problem"),
-                F.lit(None).cast("string").alias(key),
-                "n",
-            )
-        )
-        dups = (
-            df.filter(k.isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1)
-            .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("problem"), key, "n")
+        # One grouped count per table gives both findings: the null-key group and repeated keys.
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        flagged = counts.filter(F.col(key).isNull() | (F.col("n") > 1)).select(
+            F.lit(name).alias("table_name"),
+            F.when(F.col(key).isNull(), F.lit("null_key")).otherwise(F.lit("duplicate_key")).alias("problem"),
+            key,
+            "n",
         )
-        findings += [nulls, dups]
+        findings.append(flagged)
     for child, parent in parents.items():
         orphans = (
             tables[child]

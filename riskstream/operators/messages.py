@@ -117,6 +117,37 @@ def encode_messages(df: DataFrame, topic: str | None = None, columns: list[str]
     return out
 
 
+def publish_json(df: DataFrame, sink, topic: str) -> DataFrame:
+    """Send each row as one keyless JSON message on ``topic`` (nulls as JSON null) to a
+    :class:`riskstream.sources.messages.TopicSink`; returns the messages sent."""
+    from riskstream.sources.messages import write_messages
+
+    sent = encode_messages(df, topic=topic)
+    write_messages(sent, sink)
+    return sent
+
+
+def route_to_jsonl(df: DataFrame, routes: dict[str, str], path: str) -> DataFrame:
+    """Append each message to its topic's JSON-lines folder ``<path>/route=<route>``, one
+    message per line as received (compact JSON). Messages of unrouted topics, and values that
+    are not exactly one JSON value, are returned as rejects; nothing else is returned."""
+    route = F.create_map(*[F.lit(x) for kv in routes.items() for x in kv])[F.col("topic")]
+    text = message_text(F.col("value"))
+    parsed = F.try_parse_json(text)
+    ok = route.isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.isNotNull()
+    tagged = df.select("*", route.alias("route"), ok.alias("_ok"), F.to_json(parsed).alias("_line"))
+    (
+        tagged.filter("_ok")
+        .repartition("route", "partition")
+        .sortWithinPartitions("route", "partition", "offset")
+        .select(F.col("_line").alias("value"), "route")
+        .write.mode("append")
+        .partitionBy("route")
+        .text(path)
+    )
+    return tagged.filter(~F.col("_ok")).drop("_ok", "_line")
+
+
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Seconds since 1970-01-01 UTC (possibly fractional) as a zone-less timestamp, to the
     microsecond, independent of the session time zone."""

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.functions.json import as_loose_int, is_array, is_integer, is_object, is_string
+from riskstream.functions.json import as_loose_int, is_array, is_integer, is_number, is_object, is_string
 from riskstream.operators import documents as D
+from riskstream.operators import tables as T
 from riskstream.operators.keyed import write_new
 from riskstream.session import new_job_dir
 from riskstream.sources.tables import read_table
 
-UNSIGNED_64 = 18446744073709551616
-
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person collection built from the raw bodies."""
@@ -35,24 +34,17 @@ def ingest_profile_docs(spark: SparkSession, data_dir: str, output: str | None =
     return table.select("_id", "doc", "assigned")
 
 
+# The person schema: required members, and the JSON type each member must have when present.
+PERSON_RULES = {"name": is_string, "age": is_integer, "birthday": is_string, "address": is_object, "list": is_array}
+PERSON_REQUIRED = ["name", "age"]
+
+
 def validate_profile_docs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check each document against the person schema; valid and rejected documents are written
     to separate outputs, and each document's verdict is returned."""
-    docs = profiles(spark, data_dir)
-    rules = {"name": is_string, "age": is_integer, "birthday": is_string, "address": is_object, "list": is_array}
-    required = ["name", "age"]
-    problems = []
-    for member, check in rules.items():
-        v = D.field(f"$.{member}")
-        if member in required:
-            problems.append(F.when(v.isNull(), F.lit(f"missing:{member}")))
-        problems.append(F.when(v.isNotNull() & ~check(v), F.lit(f"type:{member}")))
-    violations = F.array_sort(F.filter(F.array(*problems), lambda p: p.isNotNull()))
-    checked = docs.select("_id", "body", violations.alias("violations")).withColumn(
-        "valid", F.size("violations") == 0
-    )
+    checked = D.validate(profiles(spark, data_dir), PERSON_RULES, PERSON_REQUIRED)
     out = output or new_job_dir(spark, "validated")
-    result = write_new(checked, f"{out}/all")
+    result = write_new(checked.select("_id", "body", "violations", "valid"), f"{out}/all")
     result.filter("valid").select("_id", "body").write.parquet(f"{out}/valid")
     result.filter(~F.col("valid")).select("_id", "body", "violations").write.parquet(f"{out}/rejected")
     return result.select("_id", "valid", "violations")
@@ -123,50 +115,48 @@ def derive_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = profiles(spark, data_dir)
     s = D.int_field("$.something")
     a = D.int_field("$.age")
-
-    def unsigned(c):
-        d = c.cast("decimal(20,0)")
-        return F.when(c < 0, d + F.lit(str(UNSIGNED_64)).cast("decimal(20,0)")).otherwise(d).cast("decimal(20,0)")
-
-    return docs.select(
-        "_id",
-        (a.cast("decimal(20,0)") / F.lit(10)).cast("bigint").alias("age_div_10"),
-        (s % 7).alias("s_mod_7"),
-        F.signum(s - 100).cast("int").alias("s_sign"),
-        unsigned(F.bitwise_not(s)).alias("not_s"),
-        unsigned(F.shiftleft(s, 2)).alias("s_shl_2"),
-        unsigned(s.bitwiseXOR(a)).alias("s_xor_a"),
+    derived = T.derive_columns(
+        docs,
+        {
+            "age_div_10": T.int_div(a, 10),
+            "s_mod_7": s % 7,
+            "s_sign": T.sign(s - 100),
+            "not_s": T.bit_not(s),
+            "s_shl_2": T.shift_left(s, 2),
+            "s_xor_a": T.bit_xor(s, a),
+        },
     )
+    return derived.select("_id", "age_div_10", "s_mod_7", "s_sign", "not_s", "s_shl_2", "s_xor_a")
 
 
 def cast_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loosely typed fields with fixed types; values that do not convert become null."""
     docs = profiles(spark, data_dir)
-    birthday = D.text_field("$.birthday")
     something = D.field("$.something")
-    dec = F.when(is_integer(something) | F.schema_of_variant(something).startswith("DECIMAL") | (F.schema_of_variant(something) == "DOUBLE"),
-                 F.try_variant_get(something, "$", "decimal(38,18)"))
-    return docs.select(
-        "_id",
-        as_loose_int(D.field("$.age")).alias("age_int"),
-        F.when(birthday.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(birthday, "yyyy-MM-dd")).alias("birthday_date"),
-        F.round(dec, 2).try_cast("decimal(10,2)").alias("something_dec"),
-        D.text_field("$.name").alias("name_text"),
+    number = F.when(is_number(something), F.try_variant_get(something, "$", "decimal(38,18)"))
+    cast = T.cast_columns(
+        docs,
+        {
+            "age_int": as_loose_int(D.field("$.age")),
+            "birthday_date": T.to_date_strict(D.text_field("$.birthday")),
+            "something_dec": T.to_decimal(number, 10, 2),
+            "name_text": D.text_field("$.name"),
+        },
     )
+    return cast.select("_id", "age_int", "birthday_date", "something_dec", "name_text")
 
 
 def shift_profile_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birthdays plus 1 year 2 months (clamped to month end); arrival minus 90 minutes and plus
     1 day 12 hours."""
     docs = profiles(spark, data_dir)
-    birthday = D.text_field("$.birthday")
-    day = F.when(birthday.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(birthday, "yyyy-MM-dd"))
+    day = T.to_date_strict(D.text_field("$.birthday"))
     received = F.col("received_at").cast("timestamp_ntz")
     return docs.select(
         "_id",
-        (day + F.expr("INTERVAL '1-2' YEAR TO MONTH")).alias("birthday_shifted"),
-        (received - F.expr("INTERVAL '90' MINUTE")).alias("received_minus_90m"),
-        (received + F.expr("INTERVAL '1 12' DAY TO HOUR")).alias("received_plus_1d12h"),
+        T.shift_times(day, years=1, months=2).alias("birthday_shifted"),
+        T.shift_times(received, minutes=-90).alias("received_minus_90m"),
+        T.shift_times(received, days=1, hours=12).alias("received_plus_1d12h"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskstream.operators import keyed, messages
 from riskstream.schemas import LOG_SCHEMA, TXN_COLUMNS
 from riskstream.session import new_job_dir
-from riskstream.sources.messages import TopicSink, write_messages
+from riskstream.sources.messages import TopicSink
 from riskstream.sources.tables import read_table
 
 FEED_ORDER = ["partition", "offset"]
@@ -62,9 +62,8 @@ def publish_store_to_topic(
 ) -> DataFrame:
     """Send every stored transaction as one keyless JSON message; returns what was sent."""
     store = read_table(spark, data_dir, "txn_store").select(*TXN_COLUMNS)
-    sent = messages.encode_messages(store, topic=topic)
     sink = sink or TopicSink("files", new_job_dir(spark, "published"))
-    write_messages(sent, sink)
+    sent = messages.publish_json(store, sink, topic)
     if sink.kind == "files":
         return spark.read.parquet(sink.location).select("topic", "value")
     return sent.select("topic", "value")

@@ -191,3 +191,30 @@ def test_validate_and_ingest(spark, case, scratch):
     assert all(len(r["_id"]) == 64 for r in assigned)
     again = _by_id(plans.ingest_profile_docs(spark, d, output=f"{scratch}/i2"))
     assert {k: r.doc for k, r in again.items()} == {k: r.doc for k, r in ing.items()}
+
+
+def test_bit_and_time_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from riskstream.operators import tables as T
+
+    df = spark.createDataFrame([(1, -5, -15), (None, 3, 7)], "a long, b long, c long")
+    r = df.select(T.bit_not(F.col("a")).alias("n"), T.shift_left(F.col("b"), 2).alias("s"),
+                  T.int_div(F.col("c"), 10).alias("d"), T.shift_right(F.col("b"), 60).alias("r")).collect()
+    assert [(x.n, x.s, x.d, x.r) for x in r] == [
+        (18446744073709551614, 18446744073709551596, -1, 15), (None, 12, 0, 0)]
+    d = spark.createDataFrame([("1999-12-31",), ("2021-02-30",)], "t string")
+    got = [x.s for x in d.select(T.shift_times(T.to_date_strict(F.col("t")), years=1, months=2).alias("s")).collect()]
+    assert got == [datetime.date(2001, 2, 28), None]
+
+
+def test_route_to_jsonl(spark, scratch):
+    from riskstream.operators.messages import route_to_jsonl
+
+    # Made-up messages for the test.
+    rows = [("a", 0, 2, b'{"x": 2}'), ("a", 0, 1, b'[1]'), ("b", 0, 1, b'{"y"'), ("c", 0, 1, b'1')]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    rejects = route_to_jsonl(df, {"a": "alpha", "b": "beta"}, f"{scratch}/out").collect()
+    assert sorted((r.topic, r.offset) for r in rejects) == [("b", 1), ("c", 1)]
+    lines = [r.value for r in spark.read.text(f"{scratch}/out/route=alpha").collect()]
+    assert lines == ["[1]", '{"x":2}']
