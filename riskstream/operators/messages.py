@@ -138,7 +138,7 @@ def route_to_jsonl(df: DataFrame, routes: dict[str, str], path: str) -> DataFram
     tagged = df.select("*", route.alias("route"), ok.alias("_ok"), F.to_json(parsed).alias("_line"))
     (
         tagged.filter("_ok")
-        .repartition("route", "partition")
+        .repartitionByRange("route", "partition", "offset")
         .sortWithinPartitions("route", "partition", "offset")
         .select(F.col("_line").alias("value"), "route")
         .write.mode("append")
