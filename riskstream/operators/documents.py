@@ -228,41 +228,69 @@ def member_values_in_order(text: Column) -> Column:
     return F.transform(F.map_values(m), lambda x: F.to_json(x))
 
 
-def numbers_named(text: Column, name: str, depth: int) -> Column:
-    """``$**.<name>``: the numeric values of every member called ``name`` at most ``depth``
-    levels down, in document order (pre-order), as doubles. Object and array texts are walked
-    level by level with ``from_json`` into ordered maps and arrays."""
-    return F.coalesce(_numbers_named(text, name, depth), F.array().cast("array<double>"))
-
-
-def _numbers_named(text: Column, name: str, depth: int) -> Column:
-    empty = F.array().cast("array<double>")
-    if depth <= 0:
-        return empty
+def with_numbers_named(df: DataFrame, text_col: str, name: str, depth: int, out: str) -> DataFrame:
+    """Adds ``out``: ``$**.<name>``, the numeric values of every member called ``name`` at most
+    ``depth`` levels down, in document order, as doubles (empty if none).
+
+    The document is walked one level per projection. Each node carries its index path (member
+    or element positions from the root) and its raw JSON text, which ``from_json`` reads into
+    an ordered map (or array) twice: as texts, to go deeper, and as variants, to know each
+    value's JSON type. Hits are finally sorted by index path, which is document order (a
+    member comes before everything nested in it, and earlier members before later ones).
+    """
+    node = "struct<path:array<int>,text:string>"
+    hit = "struct<path:array<int>,value:double>"
+    cur = df.withColumn(
+        "_nodes", F.array(F.struct(F.array().cast("array<int>").alias("path"), F.col(text_col).alias("text")))
+    ).withColumn("_hits", F.array().cast(f"array<{hit}>"))
+    for _ in range(depth):
+        cur = cur.withColumn("_children", F.flatten(F.transform("_nodes", _children)))
+        cur = cur.withColumn(
+            "_hits",
+            F.concat(
+                "_hits",
+                F.transform(
+                    F.filter("_children", lambda c: (c["key"] == F.lit(name)) & is_number(c["v"])),
+                    lambda c: F.struct(c["path"].alias("path"), as_double(c["v"]).alias("value")),
+                ),
+            ),
+        ).withColumn(
+            "_nodes",
+            F.transform(
+                F.filter("_children", lambda c: is_object(c["v"]) | is_array(c["v"])),
+                lambda c: F.struct(c["path"].alias("path"), c["text"].alias("text")),
+            ).cast(f"array<{node}>"),
+        ).drop("_children")
+    return cur.withColumn(out, F.transform(F.array_sort("_hits"), lambda h: h["value"])).drop("_nodes", "_hits")
+
+
+def _children(n: Column) -> Column:
+    """Members (in order, with their keys) or elements of one object or array node."""
+    text = n["text"]
     as_text = F.from_json(text, "map<string,string>")
     as_json = F.from_json(text, "map<string,variant>")
     members = F.arrays_zip(
         F.map_keys(as_text).alias("k"), F.map_values(as_text).alias("t"), F.map_values(as_json).alias("v")
     )
-
-    def visit(m: Column) -> Column:
-        here = F.when((m["k"] == F.lit(name)) & is_number(m["v"]), F.array(as_double(m["v"]))).otherwise(empty)
-        nested = is_object(m["v"]) | is_array(m["v"])
-        below = F.when(nested, _numbers_named(m["t"], name, depth - 1)).otherwise(empty)
-        return F.concat(here, F.coalesce(below, empty))
-
-    items_text = F.from_json(text, "array<string>")
-    items_json = F.from_json(text, "array<variant>")
-    items = F.arrays_zip(items_text.alias("t"), items_json.alias("v"))
-
-    def visit_item(i: Column) -> Column:
-        nested = is_object(i["v"]) | is_array(i["v"])
-        return F.when(nested, F.coalesce(_numbers_named(i["t"], name, depth - 1), empty)).otherwise(empty)
-
-    is_obj_text = text.rlike(OBJECT_TEXT)
-    return F.when(is_obj_text, F.flatten(F.transform(members, visit))).otherwise(
-        F.flatten(F.transform(items, visit_item))
+    from_members = F.transform(
+        members,
+        lambda m, i: F.struct(
+            F.concat(n["path"], F.array(i)).alias("path"), m["k"].alias("key"), m["t"].alias("text"), m["v"].alias("v")
+        ),
+    )
+    items = F.arrays_zip(
+        F.from_json(text, "array<string>").alias("t"), F.from_json(text, "array<variant>").alias("v")
+    )
+    from_items = F.transform(
+        items,
+        lambda m, i: F.struct(
+            F.concat(n["path"], F.array(i)).alias("path"),
+            F.lit(None).cast("string").alias("key"),
+            m["t"].alias("text"),
+            m["v"].alias("v"),
+        ),
     )
+    return F.coalesce(F.when(text.rlike(OBJECT_TEXT), from_members).otherwise(from_items), F.array())
 
 
 # ---------------------------------------------------------------------------------------------

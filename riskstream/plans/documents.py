@@ -15,12 +15,12 @@ from riskstream.operators import documents as D
 from riskstream.operators import tables as T
 from riskstream.operators.keyed import write_new
 from riskstream.session import new_job_dir
-from riskstream.sources.tables import read_table
+from riskstream.sources.tables import read_table, spread
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person collection built from the raw bodies."""
-    return D.collection(read_table(spark, data_dir, "profile_docs"))
+    return D.collection(spread(read_table(spark, data_dir, "profile_docs")))
 
 
 def ingest_profile_docs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def ingest_profile_docs(spark: SparkSession, data_dir: str, output: str | None =
     missing); the collection and the rejects are written as tables and the collection is
     returned read back."""
     out = output or new_job_dir(spark, "profiles")
-    docs, rejects = D.ingest(read_table(spark, data_dir, "profile_docs"))
+    docs, rejects = D.ingest(spread(read_table(spark, data_dir, "profile_docs")))
     table = write_new(docs.select("_id", F.col("body").alias("doc"), "assigned", "received_at"), f"{out}/collection")
     rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     return table.select("_id", "doc", "assigned")
@@ -83,14 +83,15 @@ def extract_profile_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     first = D.field("$.list[0]")
     notify = D.field("$.prefs.notify")
     notify_text = F.get_json_object(F.col("body"), "$.prefs.notify")
-    return docs.select(
+    paths = docs.select(
         "_id",
+        "body",
         D.text_field("$.address.city").alias("city"),
         F.when(is_integer(first), F.try_variant_get(first, "$", "bigint")).alias("first_item"),
         D.list_texts("$.list").alias("items"),
         F.when(is_object(notify), D.member_values_in_order(notify_text)).alias("notify"),
-        D.numbers_named(F.col("body"), "score", 5).alias("scores"),
     )
+    return D.with_numbers_named(paths, "body", "score", 5, "scores").drop("body")
 
 
 def profiles_containing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from riskstream.operators import keyed, messages
 from riskstream.schemas import LOG_SCHEMA, TXN_COLUMNS
 from riskstream.session import new_job_dir
 from riskstream.sources.messages import TopicSink
-from riskstream.sources.tables import read_table
+from riskstream.sources.tables import read_table, spread
 
 FEED_ORDER = ["partition", "offset"]
 
 
 def decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.decode_transactions(read_table(spark, data_dir, "txn_feed"))
+    return messages.decode_transactions(spread(read_table(spark, data_dir, "txn_feed")))
 
 
 def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_feed_into_store(spark: SparkSession, data_dir: str, output: str | None
 
 def decode_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log messages of the bus as typed rows with an event time from epoch seconds."""
-    bus = read_table(spark, data_dir, "bus_messages").filter(F.col("topic") == "logs")
+    bus = spread(read_table(spark, data_dir, "bus_messages").filter(F.col("topic") == "logs"))
     decoded = messages.decode_messages(bus, LOG_SCHEMA, keep=["partition", "offset"])
     return decoded.select(
         "partition",

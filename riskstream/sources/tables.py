@@ -34,3 +34,14 @@ def stream_table(
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch scan over the cluster when it yields fewer partitions than the default
+    parallelism (a table written as a few large row groups is read by a few tasks); the
+    CPU-heavy steps that follow (JSON parsing) then use every core. A scan that is already
+    split finely is left as it is, so large tables pay no extra shuffle."""
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

@@ -218,3 +218,18 @@ def test_route_to_jsonl(spark, scratch):
     assert sorted((r.topic, r.offset) for r in rejects) == [("b", 1), ("c", 1)]
     lines = [r.value for r in spark.read.text(f"{scratch}/out/route=alpha").collect()]
     assert lines == ["[1]", '{"x":2}']
+
+
+def test_numbers_named_in_document_order(spark):
+    from riskstream.operators.documents import with_numbers_named
+
+    # Made-up documents for the test.
+    bodies = [
+        '{"a": {"score": 1, "b": [{"score": 2.5}, {"x": {"score": "3"}}]}, "score": 4}',
+        '{"score": {"score": 5}, "z": [[{"score": 6}]]}',
+        '{"l1": {"l2": {"l3": {"l4": {"score": 7, "l5": {"score": 8}}}}}}',
+        '{"none": true}',
+    ]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = [r.scores for r in with_numbers_named(df, "body", "score", 5, "scores").orderBy("i").collect()]
+    assert got == [[1.0, 2.5, 4.0], [5.0, 6.0], [7.0], []]
