@@ -121,7 +121,7 @@ def derive_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "age_div_10": T.int_div(a, 10),
             "s_mod_7": s % 7,
-            "s_sign": T.sign(s - 100),
+            "s_sign": T.sign(F.try_subtract(s, F.lit(100))),
             "not_s": T.bit_not(s),
             "s_shl_2": T.shift_left(s, 2),
             "s_xor_a": T.bit_xor(s, a),
@@ -245,7 +245,7 @@ def update_profiles_where(spark: SparkSession, data_dir: str, limit: int = 100)
     """Add one to the age of the first ``limit`` people named 'A...' (oldest first)."""
     table = people_table(spark, data_dir)
     order = [F.col("age").desc_nulls_last(), F.col("_id").asc()]
-    updated, count = D.update_where(table, F.col("name").startswith("A"), {"age": F.col("age") + 1}, order, limit)
+    updated, count = D.update_where(table, F.col("name").startswith("A"), {"age": F.try_add(F.col("age"), F.lit(1))}, order, limit)
     print(f"update_profiles_where: {count} rows updated")
     return updated.select("_id", "name", "age", "updated")
 
