@@ -54,21 +54,23 @@ def filter_lexicon(df: DataFrame, col: str, lexicon: DataFrame, max_words: int =
     attached, so 'moron!' does not match 'moron'. Repeated rows stay repeated.
 
     A small lexicon is inlined as an array literal (no join, works on streams). A large one is
-    matched on a batch by exploding distinct tokens per row and semi-joining on the word.
+    matched on a batch by the line text: the distinct lines are split into distinct tokens and
+    semi-joined with the lexicon, and the offending texts are semi-joined back, so identical
+    lines are decided once and every copy is kept.
     """
     words = lexicon_words(lexicon, max_words)
     if words is not None:
         return df.filter(F.coalesce(offends(col, words), F.lit(False)))
     if df.isStreaming:
         raise ValueError("lexicon too large to inline for a stream; raise max_words")
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    hits = (
-        keyed.select("_row", F.explode(F.array_distinct(unicode_tokens(F.lower(F.col(col))))).alias("word"))
+    lines = df.select(F.col(col).alias("_line")).distinct()
+    offending = (
+        lines.select("_line", F.explode(F.array_distinct(unicode_tokens(F.lower(F.col("_line"))))).alias("word"))
         .join(lexicon.select("word").distinct(), "word", "left_semi")
-        .select("_row")
+        .select("_line")
         .distinct()
     )
-    return keyed.join(hits, "_row", "left_semi").drop("_row")
+    return df.join(offending, df[col] == offending["_line"], "left_semi")
 
 
 def format_alerts(df: DataFrame, col: str = "value") -> DataFrame:
