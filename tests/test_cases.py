@@ -32,6 +32,7 @@ def test_case_jobs_on_odd_tables(spark, data_root, job, sql, ordered):
 def test_open_cases_null_key_does_not_empty_result(spark):
     from riskstream.operators.cases import open_cases
 
+    # Made-up case tables for the test.
     txns = spark.createDataFrame(
         [("a", "2026-01-01", "UPI", 1.0, "AC1", "AC2", "Success", "1.1.1.1", "web"),
          ("b", "2026-01-02", "UPI", 2.0, "AC1", "AC2", "Success", "1.1.1.1", "web")],

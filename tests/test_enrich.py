@@ -17,6 +17,7 @@ def test_parse_model_replies_matches_python(spark, data_root, where):
     assert got == exp
 
 
+# Made-up model replies for the test, one per extraction rule.
 EDGE = [
     ("Reason: a\nMitigation: b", ("a", "b", "ok")),
     ("Reason: a\nReason: c: d", ("c: d", "", "ok")),
@@ -39,6 +40,7 @@ def test_reply_edge_cases(spark):
 
 
 def test_validity_rule(spark):
+    # Made-up reasons for the test.
     df = spark.createDataFrame([("Not Found",), ("   ",), ("large amount",), (" not found ",), (None,)], "risk_reason string")
     assert [r.risk_reason for r in enrich.filter_valid_explanations(df).collect()] == ["large amount", " not found "]
 
@@ -97,6 +99,7 @@ def test_prompts_format_amount_and_nulls(spark):
     df = spark.createDataFrame([(1200000.5,), (5000.0,), (12000000.0,), (1.5e16,), (0.0001,), (123456.78,)], "amount double")
     got = [r.t for r in df.select(plain_decimal(df.amount).alias("t")).collect()]
     assert got == ["1200000.5", "5000.0", "12000000.0", "15000000000000000.0", "0.0001", "123456.78"]
+    # A made-up case for the test.
     cases = spark.createDataFrame([("a", None, "UPI", 5000.0, "AC1", None, "Success", "1.2.3.4", "web")],
                                   "txn_id string, timestamp string, txn_type string, amount double, source_account string,"
                                   " dest_account string, status string, ip_address string, device_id string")
@@ -109,6 +112,7 @@ def test_prompts_format_amount_and_nulls(spark):
 
 
 def test_complete_prompts_turns_failures_into_values(spark):
+    # Made-up prompts and a made-up client for the test.
     prompts = spark.createDataFrame([("a", "p1"), ("b", "p2")], "txn_id string, prompt string")
 
     def factory():

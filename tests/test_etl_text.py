@@ -22,6 +22,7 @@ def test_sales_rerun_replaces_table(spark, sf0001):
 
 
 def test_sales_amount_rules(spark):
+    # Made-up amount texts for the test, including deliberately malformed ones.
     amounts = [" 1500 ", "+1100", "00001200", "1e4", "3000000000", "1000.50", "1000", "1000.00",
                None, "", "abc", "1,250.00", "NaN", "Infinity", "amount", "-2000", "1000.0000000001"]
     df = spark.createDataFrame([(a,) for a in amounts], "amount string")
@@ -64,6 +65,7 @@ def test_clean_lexicon(spark, data_root):
 
 
 def test_moderation_rules(spark):
+    # Made-up chat lines and word list for the test.
     lex = spark.createDataFrame([("lame",)], "word string")
     lines = ["a: so LAME", "b: lame!", "c:lame", "d: blame", "", "no colon lame", ": lame", "x: y: lame\u3000z",
              "e:\u00a0lame"]
@@ -87,6 +89,7 @@ def test_moderation_join_path_equals_inline(spark, sf001):
 
 
 def test_squares(spark):
+    # Made-up number lines for the test.
     df = spark.createDataFrame([("3 -4 x 4000000000",), (" 007  +7 1.5 9223372036854775808 -9223372036854775808",)], "value string")
     got = [(r.value, int(r.square)) for r in text.explode_squares(df).collect()]
     assert got == [(3, 9), (-4, 16), (4000000000, 16000000000000000000), (7, 49), (7, 49),

@@ -35,6 +35,7 @@ def test_unbound_parameter_fails(spark, sf0001):
 
 
 def test_keyed_rules(spark):
+    # Made-up keyed rows for the test.
     target = spark.createDataFrame([("1", "old")], "k string, v string")
     rows = spark.createDataFrame([("1", "a", 1), ("2", "a", 1), ("2", "b", 2), (None, "c", 3)], "k string, v string, o int")
     ins = sorted(tuple(r) for r in keyed.insert_ignore(target, rows, "k", ["o"]).collect())
