@@ -132,3 +132,22 @@ def test_build_prompts_matches_sql(spark, data_root, where):
 
     d = f"{data_root}/{where}"
     assert_same_rows(plans.build_case_prompts(spark, d), d, plans.BUILD_CASE_PROMPTS_SQL)
+
+
+def test_rerun_with_same_replies_stores_nothing_new(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from riskstream.operators.enrich import explain, latest_replies
+    from riskstream.operators.cases import open_cases
+
+    out = f"{scratch}/first"
+    first = plans.explain_open_cases(spark, sf001, output=out)
+    txns = spark.read.parquet(f"{sf001}/txn_store.parquet")
+    preds = spark.read.parquet(f"{sf001}/risk_predictions.parquet")
+    replies = latest_replies(spark.read.parquet(f"{sf001}/model_replies.parquet"))
+    after = spark.read.parquet(f"{out}/explanations")
+    again = explain(open_cases(txns, preds, after), replies)
+    assert again.filter(F.col("stored")).count() == 0
+    # The cases that were not stored are exactly the ones still open.
+    not_stored = {r.txn_id for r in first.filter(~F.col("stored")).collect()}
+    assert {r.txn_id for r in again.collect()} == not_stored
