@@ -34,6 +34,17 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def parse_single_json(text: Column) -> Column:
+    """The text as a variant when it is exactly one complete JSON value (object, array,
+    string, number, true, false or null, with surrounding white space); null when it is not
+    JSON, is empty, or has anything after the first value. The text is parsed once, wrapped in
+    an array, so trailing tokens make it invalid and a second value makes a second element."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(first.isNotNull() & second.isNull(), first)
+
+
 def parse_struct(text: Column, schema: StructType) -> Column:
     """Parse JSON text into a struct with the schema plus ``_corrupt_record``, which holds the text
     when it is not a JSON object (malformed, truncated, an array, a scalar or ``null``)."""
@@ -133,7 +144,7 @@ def route_to_jsonl(df: DataFrame, routes: dict[str, str], path: str) -> DataFram
     are not exactly one JSON value, are returned as rejects; nothing else is returned."""
     route = F.create_map(*[F.lit(x) for kv in routes.items() for x in kv])[F.col("topic")]
     text = message_text(F.col("value"))
-    parsed = F.try_parse_json(text)
+    parsed = parse_single_json(text)
     ok = route.isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.isNotNull()
     tagged = df.select("*", route.alias("route"), ok.alias("_ok"), F.to_json(parsed).alias("_line"))
     (
