@@ -111,7 +111,7 @@ def test_prompts_format_amount_and_nulls(spark):
     ]
 
 
-def test_complete_prompts_turns_failures_into_values(spark):
+def test_complete_prompts_turns_failures_into_values(spark, scratch):
     # Made-up prompts and a made-up client for the test.
     prompts = spark.createDataFrame([("a", "p1"), ("b", "p2")], "txn_id string, prompt string")
 
@@ -123,6 +123,8 @@ def test_complete_prompts_turns_failures_into_values(spark):
         return client
 
     got = {r.txn_id: (r.reply, r.error) for r in enrich.complete_prompts(prompts, factory).collect()}
+    stored = enrich.complete_prompts(prompts, factory, f"{scratch}/replies")
+    assert {r.txn_id: (r.reply, r.error) for r in stored.collect()} == got
     assert got == {"a": ("Reason: p1\nMitigation: hold", None), "b": (None, "TimeoutError: no answer")}
 
 

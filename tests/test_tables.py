@@ -51,3 +51,15 @@ def test_export_to_database_roundtrip(spark, sf001):
 
     same(plans.export_predictions_to_database(spark, sf001), sf001, plans.EXPORT_PREDICTIONS_TO_DATABASE_SQL)
     same(plans.export_predictions_to_database(spark, sf001), sf001, plans.EXPORT_PREDICTIONS_TO_DATABASE_SQL)
+
+
+def test_first_and_last_picks_aggregate_before_the_shuffle(spark):
+    # Made-up rows for the test: one key holds most of them.
+    rows = spark.range(5000).selectExpr("CASE WHEN id % 3 = 0 THEN CAST(id AS STRING) ELSE 'hot' END AS k",
+                                        "CAST(id AS STRING) AS v", "id AS o")
+    target = spark.createDataFrame([], "k string, v string")
+    for df in (keyed.insert_ignore(target, rows, "k", ["o"]), keyed.upsert(target, rows, "k", ["o"])):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_min_by" in plan or "partial_max_by" in plan, plan
+    assert dict(tuple(r) for r in keyed.insert_ignore(target, rows, "k", ["o"]).collect())["hot"] == "1"
+    assert dict(tuple(r) for r in keyed.upsert(target, rows, "k", ["o"]).collect())["hot"] == "4999"
