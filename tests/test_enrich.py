@@ -123,7 +123,7 @@ def test_complete_prompts_turns_failures_into_values(spark, scratch):
         return client
 
     got = {r.txn_id: (r.reply, r.error) for r in enrich.complete_prompts(prompts, factory).collect()}
-    stored = enrich.complete_prompts(prompts, factory, f"{scratch}/replies")
+    stored = enrich.complete_prompts(prompts, factory, f"{scratch}/replies", concurrency=2)
     assert {r.txn_id: (r.reply, r.error) for r in stored.collect()} == got
     assert got == {"a": ("Reason: p1\nMitigation: hold", None), "b": (None, "TimeoutError: no answer")}
 
