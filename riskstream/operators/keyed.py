@@ -146,6 +146,23 @@ def ensure_tables(spark: SparkSession, location: str, schemas: dict[str, StructT
     return out
 
 
+def ensure_catalog_tables(spark: SparkSession, schemas: dict[str, StructType]) -> DataFrame:
+    """The catalog form of :func:`ensure_tables`: create each missing Parquet table (like
+    ``CREATE TABLE IF NOT EXISTS ... USING parquet``); existing tables are not touched.
+    Returns ``table_name, row_count``."""
+    counts = []
+    for name, schema in schemas.items():
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, source="parquet", schema=schema)
+        counts.append(
+            spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        )
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def write_new(df: DataFrame, path: str) -> DataFrame:
     """Write a result to a new folder (failing if it exists) and return it read back."""
     df.write.mode("errorifexists").parquet(path)

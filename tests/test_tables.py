@@ -63,3 +63,15 @@ def test_first_and_last_picks_aggregate_before_the_shuffle(spark):
         assert "partial_min_by" in plan or "partial_max_by" in plan, plan
     assert dict(tuple(r) for r in keyed.insert_ignore(target, rows, "k", ["o"]).collect())["hot"] == "1"
     assert dict(tuple(r) for r in keyed.upsert(target, rows, "k", ["o"]).collect())["hot"] == "4999"
+
+
+def test_catalog_tables_are_created_once(spark):
+    from riskstream.schemas import CASE_TABLES
+
+    schemas = {f"t_{k}": v for k, v in CASE_TABLES.items()}
+    first = {r.table_name: r.row_count for r in keyed.ensure_catalog_tables(spark, schemas).collect()}
+    assert first == {k: 0 for k in schemas}
+    # Made-up row for the test.
+    spark.createDataFrame([("x", 1, None)], CASE_TABLES["risk_predictions"]).write.insertInto("t_risk_predictions")
+    again = {r.table_name: r.row_count for r in keyed.ensure_catalog_tables(spark, schemas).collect()}
+    assert again["t_risk_predictions"] == 1 and spark.table("t_txn_store").schema == CASE_TABLES["txn_store"]
