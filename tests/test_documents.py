@@ -233,3 +233,44 @@ def test_numbers_named_in_document_order(spark):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     got = [r.scores for r in with_numbers_named(df, "body", "score", 5, "scores").orderBy("i").collect()]
     assert got == [[1.0, 2.5, 4.0], [5.0, 6.0], [7.0], []]
+
+
+def _docs(spark, bodies):
+    from riskstream.operators.documents import collection
+
+    # Made-up documents for the test.
+    rows = [(datetime.datetime(2026, 1, 1), json.dumps({"_id": str(i), **b})) for i, b in enumerate(bodies)]
+    return collection(spark.createDataFrame(rows, "received_at timestamp_ntz, body string")).orderBy("_id")
+
+
+def test_document_edge_cases(spark):
+    from pyspark.sql import functions as F
+
+    from riskstream.operators import documents as D
+
+    docs = _docs(spark, [{"x": {"a": 1, "b": 2}, "l": [1, 2, 3]}])
+    row = docs.select(
+        D.contains(D.field("$.x"), '{"a": 1}').alias("c1"),
+        D.contains(D.field("$.x"), '{"a": 2}').alias("c2"),
+        D.overlaps(D.field("$.l"), "[2, 3]").alias("o1"),
+        D.overlaps(D.field("$.l"), "[3, 4]").alias("o2"),
+        D.overlaps(D.field("$.l"), "[5, 6]").alias("o3"),
+        D.overlaps(D.field("$.l"), '["2"]').alias("o4"),
+    ).first()
+    assert tuple(row) == (True, False, True, True, False, False)
+
+    patched = D.merge_patch(_docs(spark, [{"a": {"x": 1, "y": 2}, "l": [1]}]), F.lit(True), {"a": {"x": None}, "l": [2]})
+    assert json.loads(patched.select(F.to_json("doc")).first()[0]) == {"_id": "0", "a": {"y": 2}, "l": [2]}
+
+    lists = _docs(spark, [{"l": [1, 2]}])
+    at1 = D.array_insert(lists, F.lit(True), "l", 1, D.json_value(9)).select(D.list_texts("$.l")).first()[0]
+    at7 = D.array_insert(lists, F.lit(True), "l", 7, D.json_value(9)).select(D.list_texts("$.l")).first()[0]
+    assert (at1, at7) == (["1", "9", "2"], ["1", "2", "9"])
+
+    no_m = _docs(spark, [{"k": 1}])
+    changed = D.change_field(no_m, F.lit(True), "m", D.json_value(5))
+    assert (changed.select(D.has_path("$.m")).first()[0], changed.first().changed) == (False, False)
+
+    ages = _docs(spark, [{"age": 12}, {"age": 13}, {"age": None}]).select("_id", D.int_field("$.age").alias("age"))
+    left, deleted = D.delete_where(ages, F.col("age") > 12)
+    assert sorted((r["_id"], r.age) for r in left.collect()) == [("0", 12), ("2", None)] and deleted == 1
