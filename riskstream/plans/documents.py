@@ -54,7 +54,7 @@ def find_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """People aged 30 to 40 (a JSON integer or a string of one) living in Lakeside or Greywater,
     or named 'Ana ...'."""
     docs = profiles(spark, data_dir)
-    age = as_loose_int(D.field("$.age")).cast("int")
+    age = as_loose_int(D.field("$.age")).try_cast("int")
     name = D.text_field("$.name")
     city = D.text_field("$.address.city")
     cond = age.between(30, 40) & (city.isin("Lakeside", "Greywater") | name.like("Ana %"))
@@ -72,7 +72,7 @@ def project_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             "name": name,
             "city": D.text_field("$.address.city"),
             "list_size": F.when(is_array(lst), F.size(F.try_variant_get(lst, "$", "array<variant>"))).cast("int"),
-            "card": F.struct(name.alias("name"), D.int_field("$.age").cast("int").alias("age")),
+            "card": F.struct(name.alias("name"), D.int_field("$.age").try_cast("int").alias("age")),
         },
     )
 

@@ -274,3 +274,13 @@ def test_document_edge_cases(spark):
     ages = _docs(spark, [{"age": 12}, {"age": 13}, {"age": None}]).select("_id", D.int_field("$.age").alias("age"))
     left, deleted = D.delete_where(ages, F.col("age") > 12)
     assert sorted((r["_id"], r.age) for r in left.collect()) == [("0", 12), ("2", None)] and deleted == 1
+
+
+def test_oversized_integers_read_as_null(spark):
+    from pyspark.sql import functions as F
+
+    from riskstream.operators import documents as D
+
+    docs = _docs(spark, [{"age": 99999999999, "name": "Ana X"}])
+    row = docs.select(D.int_field("$.age").try_cast("int").alias("a")).first()
+    assert row.a is None
