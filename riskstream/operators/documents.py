@@ -49,11 +49,17 @@ def latest_per_id(docs: DataFrame, id_col: str = "_id") -> DataFrame:
 
 def collection(raw: DataFrame) -> DataFrame:
     """The collection from raw ``received_at, body`` rows: bodies that are JSON objects with a
-    string ``_id``, the latest body per ``_id`` (ties: greatest body)."""
+    string ``_id``, the latest body per ``_id`` (ties: greatest body).
+
+    Each body is parsed once. Bodies without a string ``_id`` are not filtered out before the
+    aggregate (the optimizer would push such a filter below the parse and parse twice); they
+    fall into the null-``_id`` group, which partial aggregation reduces to one row per
+    partition, and that group is dropped afterwards by a filter on the aggregated row.
+    """
     docs = parsed(raw.select("received_at", "body"))
-    ident = at(F.col("doc"), "$._id")
-    keyed = docs.filter(is_string(ident)).withColumn("_id", as_string(ident))
-    return latest_per_id(keyed.select("_id", "doc", "body", "received_at"))
+    keyed = docs.withColumn("_id", as_string(at(F.col("doc"), "$._id")))
+    latest = latest_per_id(keyed.select("_id", "doc", "body", "received_at"))
+    return latest.filter(F.col("_id").isNotNull())
 
 
 def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
