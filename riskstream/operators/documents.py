@@ -15,6 +15,7 @@ import json as _json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskstream.operators.common import evaluate_once
 from riskstream.functions.json import (
     as_double,
     as_string,
@@ -34,7 +35,7 @@ def parsed(raw: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``doc``: the body parsed as a JSON object (null if it is not valid JSON or not an
     object)."""
     v = F.try_parse_json(F.col(body))
-    return raw.withColumn("doc", F.when(F.col(body).rlike(OBJECT_TEXT), v))
+    return evaluate_once(raw, doc=F.when(F.col(body).rlike(OBJECT_TEXT), v))
 
 
 def latest_per_id(docs: DataFrame, id_col: str = "_id") -> DataFrame:

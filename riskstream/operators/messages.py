@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from riskstream.functions.json import as_double
+from riskstream.operators.common import evaluate_once
 from riskstream.schemas import TXN_COLUMNS
 
 # Wire form of a transaction: text fields, and the amount kept as a JSON value so that a number
@@ -55,9 +56,11 @@ def parse_struct(text: Column, schema: StructType) -> Column:
 def decode_messages(df: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
     """Typed columns from JSON payloads: bad JSON or another JSON type gives nulls."""
     keep = keep or []
-    return df.select(
-        *keep, F.from_json(message_text(F.col("value")), schema).alias("data")
-    ).select(*keep, *[F.col(f"data.{f.name}").alias(f.name) for f in schema.fields])
+    decoded = evaluate_once(
+        df.select(*keep, *([] if "value" in keep else ["value"])),
+        data=F.from_json(message_text(F.col("value")), schema),
+    )
+    return decoded.select(*keep, *[F.col(f"data.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def decode_transactions(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -70,11 +73,11 @@ def decode_transactions(messages: DataFrame, keep: list[str] | None = None) -> D
     keep = ["partition", "offset"] if keep is None else keep
     text = message_text(F.col("value"))
     parsed = parse_struct(text, TXN_WIRE_SCHEMA)
-    df = messages.select(
-        *keep,
-        F.col("value").isNull().alias("_null_value"),
-        F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
-        parsed.alias("_m"),
+    df = evaluate_once(
+        messages.select(*keep, *([] if "value" in keep else ["value"])),
+        _null_value=F.col("value").isNull(),
+        _utf8=F.coalesce(F.is_valid_utf8(text), F.lit(False)),
+        _m=parsed,
     )
     bad_json = F.col("_null_value") | ~F.col("_utf8") | F.col(f"_m.{CORRUPT}").isNotNull()
     amount = as_double(F.col("_m.amount"))
@@ -146,7 +149,7 @@ def route_to_jsonl(df: DataFrame, routes: dict[str, str], path: str) -> DataFram
     text = message_text(F.col("value"))
     parsed = parse_single_json(text)
     ok = route.isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.isNotNull()
-    tagged = df.select("*", route.alias("route"), ok.alias("_ok"), F.to_json(parsed).alias("_line"))
+    tagged = evaluate_once(df, route=route, _ok=ok, _line=F.to_json(parsed))
     (
         tagged.filter("_ok")
         .repartitionByRange("route", "partition", "offset")
