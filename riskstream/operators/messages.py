@@ -79,7 +79,10 @@ def decode_transactions(messages: DataFrame, keep: list[str] | None = None) -> D
         _utf8=F.coalesce(F.is_valid_utf8(text), F.lit(False)),
         _m=parsed,
     )
-    bad_json = F.col("_null_value") | ~F.col("_utf8") | F.col(f"_m.{CORRUPT}").isNotNull()
+    # Empty or blank text is not JSON; the reader returns no struct at all for it.
+    bad_json = (
+        F.col("_null_value") | ~F.col("_utf8") | F.col("_m").isNull() | F.col(f"_m.{CORRUPT}").isNotNull()
+    )
     amount = as_double(F.col("_m.amount"))
     reason = (
         F.when(bad_json, F.lit(REJECT_BAD_JSON))
