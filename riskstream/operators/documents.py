@@ -4,8 +4,9 @@ A collection is a DataFrame with ``_id string``, ``doc variant`` (the parsed obj
 semi-structured type), ``body string`` (the text as received) and ``received_at``. Conditions
 and projections are ordinary Spark ``Column`` expressions over typed reads of JSON paths (see
 :mod:`riskstream.functions.json`); edits return a new collection whose ``doc`` is rebuilt with
-``to_variant_object``. Everything is native, so each job is one scan and at most one shuffle
-(choosing one body per ``_id``, done as a partial aggregate that a hot id cannot overload).
+``to_variant_object``. Everything is native: a job is one scan, one parse per body and one
+shuffle to choose one body per ``_id`` (a partial aggregate that a hot id cannot overload),
+plus a spreading repartition when the scan itself is too coarse to use the cluster.
 """
 
 from __future__ import annotations
