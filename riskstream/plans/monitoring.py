@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskstream.operators import messages
+from riskstream.streaming.jobs import SHOP_ROUTES
 from riskstream.operators.cases import with_predictions
 from riskstream.sources.tables import read_table, spread
 
@@ -68,3 +69,26 @@ SELECT substr(t.timestamp, 1, 10) AS day, count(*)::BIGINT AS transactions,
 FROM txn_store t LEFT JOIN risk_predictions p ON t.txn_id = p.txn_id
 GROUP BY substr(t.timestamp, 1, 10)
 """
+
+
+def archive_counts(bus: DataFrame, routes: dict[str, str]) -> DataFrame:
+    """Per route and topic partition of the routed topics: messages, how many the archive keeps
+    (exactly one JSON value, valid UTF-8) and rejects, and the offset range, the figures an
+    archive run is reconciled against. One partial aggregate; the parse runs once per row."""
+    route = F.create_map(*[F.lit(x) for kv in routes.items() for x in kv])[F.col("topic")]
+    text = messages.message_text(F.col("value"))
+    routed = bus.filter(F.col("topic").isin(list(routes)))
+    ok = F.col("value").isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False)) & messages.parse_single_json(text).isNotNull()
+    flagged = routed.select(route.alias("route"), "topic", "partition", "offset", ok.alias("_ok"))
+    return flagged.groupBy("route", "topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("_ok"), 1)).alias("archived"),
+        F.count(F.when(~F.col("_ok"), 1)).alias("rejected"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+
+
+def archive_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive reconciliation for the shop topics of the message bus."""
+    return archive_counts(spread(read_table(spark, data_dir, "bus_messages")), SHOP_ROUTES)

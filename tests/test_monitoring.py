@@ -49,3 +49,29 @@ def test_delivery_lag_matches_python(spark, data_root, where):
            for r in plans.feed_delivery_lag(spark, d).collect()}
     exp = {k: [v[0], v[1], v[2], v[3], None if v[4] is None else round(v[4], 3), v[5]] for k, v in acc.items()}
     assert got == exp
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_archive_counts_match_python(spark, data_root, where):
+    import json
+
+    d = f"{data_root}/{where}"
+    pdf = pq.read_table(f"{d}/bus_messages.parquet").to_pandas()
+    routes = {"ecom-transactions": "transactions", "ecom-inventory": "inventory", "ecom-pageviews": "pageviews"}
+    acc = collections.defaultdict(lambda: [0, 0, 0, None, None])
+    for r in pdf.itertuples():
+        if r.topic not in routes:
+            continue
+        try:
+            json.loads(r.value.decode("utf-8"))
+            ok = True
+        except Exception:
+            ok = False
+        a = acc[(routes[r.topic], r.topic, r.partition)]
+        a[0] += 1
+        a[1 if ok else 2] += 1
+        a[3] = r.offset if a[3] is None else min(a[3], r.offset)
+        a[4] = r.offset if a[4] is None else max(a[4], r.offset)
+    got = {(r.route, r.topic, r.partition): [r.messages, r.archived, r.rejected, r.first_offset, r.last_offset]
+           for r in plans.archive_route_counts(spark, d).collect()}
+    assert got == dict(acc)
