@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm import simhash, toxicity
+from riskstream.llm import passages, simhash, tokenize, toxicity
 from riskstream.sources.tables import read_table
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
@@ -28,3 +28,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.group_near_duplicates(read_table(spark, data_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 50 bytes of documents with smaller ids, and
+    the digest of what is left."""
+    removed = "aggregate(zip_with(repeats.ends, repeats.starts, (b, a) -> b - a), 0L, (total, n) -> total + n)"
+    return passages.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.expr(removed).alias("n_removed"),
+        F.size("repeats.starts").cast("bigint").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of its ids and of the text
+    that they decode to."""
+    return tokenize.encoding_digests(read_table(spark, data_dir, "documents"), tokenize.byte_bpe_file())
