@@ -5,12 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm import passages, simhash, tokenize, toxicity
+from riskstream.llm import mixing, passages, quality, sharding, simhash, tokenize, toxicity
+from riskstream.llm.storage import Workspace
 from riskstream.sources.tables import read_table
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and whether it and its source pass the quality rules."""
+    return quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes. Copies of a text are neighbours, so
+    that no more of such groups are divided than there are cuts."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    return sharding.shard_by_bytes(docs, F.col("size"), ["text_crc32", "doc_id"], 16).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "place.shard",
+        "place.slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that never saw the labels of the fifth of the
     documents that is held out to measure it."""
@@ -34,7 +59,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats passages of 50 bytes of documents with smaller ids, and
     the digest of what is left."""
     removed = "aggregate(zip_with(repeats.ends, repeats.starts, (b, a) -> b - a), 0L, (total, n) -> total + n)"
-    return passages.remove_repeats(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeats(docs).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.expr(removed).alias("n_removed"),
@@ -43,6 +69,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix of all sources takes of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words"))
+    sized = Workspace(spark, "words").store(sized)
+    return mixing.mix_sources(sized, F.col("words")).select(
+        "doc_id",
+        "mix.size",
+        "mix.source_size",
+        "mix.target",
+        (F.col("mix.size") * F.size("mix.draws")).alias("taken"),
+    )
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level BPE tokens, with digests of its ids and of the text
     that they decode to."""
