@@ -147,7 +147,8 @@ def _fitting_documents(placed: DataFrame, partly: DataFrame, seed: int) -> DataF
 
 def mixed_documents(docs: DataFrame, size: Column, shards: int = 16, seed: int = 17) -> DataFrame:
     """The mix itself: a row of ``docs`` for each time that it is taken, shard by shard and in
-    random order within a shard, so that each written file holds part of one shard."""
-    draws = mix_sources(docs, size, shards, seed).withColumn("mix", F.explode("mix.draws"))
+    random order within a shard. A large shard takes several partitions, which follow each other."""
+    packed = docs.select("doc_id", "source", size.cast("bigint").alias("size"), F.struct("*").alias("document"))
+    draws = mix_sources(packed, F.col("size"), shards, seed).withColumn("mix", F.explode("mix.draws"))
     order = F.xxhash64(F.lit(seed + 2), "doc_id", "mix.pass")
-    return draws.repartition(F.col("mix.shard")).sortWithinPartitions("mix.shard", order).select(*docs.columns)
+    return draws.repartitionByRange("mix.shard", order).sortWithinPartitions("mix.shard", order).select("document.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm import mixing, passages, quality, sharding, simhash, tokenize, toxicity
+from riskstream.llm import mixing, passages, quality, sharding, simhash, tokenize, toxicity, vectors
 from riskstream.llm.storage import Workspace
 from riskstream.sources.tables import read_table
 
@@ -36,6 +36,13 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to near duplicates of the same label, its group, and whether it is the
+    one of the group to keep."""
+    groups = vectors.group_near_vectors(read_table(spark, data_dir, "embeddings"))
+    return groups.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that never saw the labels of the fifth of the
     documents that is held out to measure it."""
