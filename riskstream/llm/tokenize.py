@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 WINDOW = 16
 CHUNK_CHARS = 512
 #: Words and chunks remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 REMEMBERED_CHUNKS = 20_000
 
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -87,13 +87,12 @@ class ChunkEncoder:
         return self.words.get(text) or self._new_piece(text)
 
     def _new_piece(self, text: str) -> Encoded:
-        if not _LATIN.fullmatch(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        elif "<" in text:
-            ids = self.latin.encode(text, allowed_special="all")
+        if _LATIN.fullmatch(text):
+            ids = self.latin.encode_ordinary(text) if "<" not in text else self.latin.encode(text, allowed_special="all")
+            decoded = self.latin.decode(ids)
         else:
-            ids = self.latin.encode_ordinary(text)
-        decoded = self.tokenizer.decode(ids, skip_special_tokens=False)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            decoded = self.tokenizer.decode(ids, skip_special_tokens=False)
         if len(self.words) >= REMEMBERED_WORDS:
             self.words.clear()
         found = self.words[text] = Encoded(len(ids), ",".join(map(str, ids)), decoded)
