@@ -10,6 +10,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def read_json(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, with white space around it at most;
+    null for any other text: empty, cut off, with single quotes, or with anything after the value.
+
+    Spark's readers stop after the first value. The text is therefore read as the first element of
+    an array whose second element is the text's hash, which nothing in the text can stand in for. A
+    bare ``NaN`` or ``Infinity`` counts as a number. Repeated member names are refused unless the
+    session sets ``spark.sql.variant.allowDuplicateKeys``, which keeps the last value.
+    """
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    pair = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"})
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "bigint") == mark)
+    return F.when(whole, F.get(pair, 0))
+
+
 def at(v: Column, path: str) -> Column:
     """The variant at a JSON path ('$.a.b', '$.list[0]'); null where the path is missing."""
     return F.try_variant_get(v, path, "variant")
