@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm import mixing, passages, quality, sharding, simhash, tokenize, toxicity, vectors
+from riskstream.llm import licences, mixing, passages, quality, sharding, simhash, tokenize, toxicity, vectors
 from riskstream.llm.storage import Workspace
 from riskstream.sources.tables import read_table
 
@@ -62,6 +62,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that holds a licence notice, with its family."""
+    docs = read_table(spark, data_dir, "documents")
+    return licences.find_licences(docs, licences.fit_licences(docs))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats passages of 50 bytes of documents with smaller ids, and
     the digest of what is left."""
