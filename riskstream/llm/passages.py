@@ -28,6 +28,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ from riskstream.llm.storage import Workspace
 
 PREFIX = 16
 #: Bytes of text whose names go to one slice, and so to one call of a task.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 #: Documents with one representative from which its passages are split among slices.
 CROWDED = 20_000
 #: Positions named at once, which keeps the arrays in the processor's cache, and the longest run.
@@ -122,7 +124,10 @@ def find_runs(ids: np.ndarray, texts: list[bytes], length: int) -> Iterator[tupl
 
 
 def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, list[bytes]]:
-    return batch.column(0).to_numpy(zero_copy_only=False), [t.as_py().encode() for t in batch.column(1)]
+    """Ids and texts of the rows that have both."""
+    batch = batch.filter(pc.and_(batch.column("doc_id").is_valid(), batch.column("text").is_valid()))
+    ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
+    return ids, [t.as_py().encode() for t in batch.column("text")]
 
 
 def _slices_of(names: np.ndarray, bits: int) -> np.ndarray:
@@ -153,31 +158,25 @@ def _rank_in_group(group: np.ndarray) -> np.ndarray:
 
 def _representatives(length: int, bits: int):
     """Sends every slice the representatives of a task's documents. Two documents per name are
-    enough to show that it is shared; all further ones are known to share it."""
+    enough to show that it is shared, with the number of all; further ones are known to share it."""
 
     def send(names: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((docs, names))
         names, docs = names[order], docs[order]
         fresh = np.r_[True, (names[1:] != names[:-1]) | (docs[1:] != docs[:-1])]
         names, docs = names[fresh], docs[fresh]
-        asked = _rank_in_group(names) < 2
-        slices = (names >> 32).astype(np.int32)
+        rank = _rank_in_group(names)
+        first = np.flatnonzero(rank == 0)
+        sharing = np.zeros(len(names), np.int64)
+        sharing[first] = np.diff(np.r_[first, len(names)])
         rows = []
-        for known, chosen in ((False, asked), (True, ~asked)):
-            n, d, s = names[chosen], docs[chosen], slices[chosen]
-            if known:  # no slice has to compare these; deal them out evenly
-                s = (np.arange(len(n)) // 4096 % (1 << bits)).astype(np.int32)
-                order = np.argsort(s, kind="stable")
-                n, d, s = n[order], d[order], s[order]
-            cuts = np.flatnonzero(np.r_[True, s[1:] != s[:-1]][: len(s)])
-            for a, b in zip(cuts, np.r_[cuts[1:], len(s)], strict=True):
-                low = _packed(n[a:b]) if known else n[a:b].astype(np.uint32).tobytes()
-                rows.append((int(s[a]), known, low, _packed(d[a:b])))
-        columns = zip(*rows, strict=True)
-        types = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
-        yield pa.record_batch(
-            [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["slice", "known", "names", "docs"]
-        )
+        for known, chosen in ((False, np.flatnonzero(rank < 2)), (True, np.flatnonzero(rank >= 2))):
+            where = _dealt_out(len(chosen), bits) if known else (names[chosen] >> 32).astype(np.int32)
+            for number, part in _by_slice(where):
+                part = chosen[part]
+                low = names[part].astype(np.uint32).tobytes()
+                rows.append((number, known, low, _packed(docs[part]), _packed(sharing[part])))
+        yield _batch(rows, ["slice", "known", "names", "docs", "sharing"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, docs, gathered = [], [], 0
@@ -195,27 +194,48 @@ def _representatives(length: int, bits: int):
     return run
 
 
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.bool_(), *[pa.binary()] * (len(names) - 2)]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+
+
+def _dealt_out(count: int, bits: int) -> np.ndarray:
+    """Slices for what no slice has to compare, in even parts."""
+    return (np.arange(count) // 4096 % (1 << bits)).astype(np.int32)
+
+
+def _by_slice(slices: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(slices, kind="stable")
+    cuts = np.flatnonzero(np.diff(slices[order], prepend=-1))
+    for a, b in zip(cuts, np.r_[cuts[1:], len(order)], strict=True):
+        yield int(slices[order[a]]), order[a:b]
+
+
 def _shared_names(table: pa.Table) -> pa.Table:
-    """The names of a slice that several documents have, with each such document that was sent."""
-    names, docs, done_names, done_docs = [], [], [], []
+    """The names of a slice that several documents have, with each such document that was sent;
+    without a document, those that very many have. 32 bits of a name are enough from here on."""
+    names, docs = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    asked = []
     for row in table.to_pylist():
-        docs_of_row = _unpacked(row["docs"])
+        part = np.frombuffer(row["names"], np.uint32), _unpacked(row["docs"]), _unpacked(row["sharing"])
         if row["known"]:
-            done_names.append(_unpacked(row["names"]))
-            done_docs.append(docs_of_row)
+            names.append(part[0].view(np.int32))
+            docs.append(part[1])
         else:
-            names.append(np.frombuffer(row["names"], np.uint32) + (np.int64(row["slice"]) << 32))
-            docs.append(docs_of_row)
-    if names:
-        name, doc = np.concatenate(names), np.concatenate(docs)
+            asked.append(part)
+    crowded = np.zeros(0, np.int32)
+    if asked:
+        name, doc, sharing = (np.concatenate(x) for x in zip(*asked, strict=True))
         order = np.argsort(name, kind="stable")
         name, doc = name[order], doc[order]
         first = np.flatnonzero(np.r_[True, name[1:] != name[:-1]])
         several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
         shared = np.repeat(several, np.diff(np.r_[first, len(name)]))
-        done_names.append(name[shared])
-        done_docs.append(doc[shared])
-    return pa.table({"doc_id": np.concatenate(done_docs), "name": np.concatenate(done_names)})
+        names.append(name[shared].view(np.int32))
+        docs.append(doc[shared])
+        crowded = name[first][np.add.reduceat(sharing[order], first) >= CROWDED].view(np.int32)
+    doc_ids = pa.concat_arrays([pa.array(np.concatenate(docs)), pa.nulls(len(crowded), pa.int64())])
+    return pa.table({"doc_id": doc_ids, "name": np.concatenate([*names, crowded])})
 
 
 def _passages(length: int, bits: int):
@@ -233,26 +253,20 @@ def _passages(length: int, bits: int):
         rows = []
         for known in (False, True):
             chosen = np.flatnonzero(repeats == known)
-            where = slices[chosen] if not known else (np.arange(len(chosen)) // 4096 % (1 << bits)).astype(np.int32)
-            by_slice = np.argsort(where, kind="stable")
-            chosen, where = chosen[by_slice], where[by_slice]
-            cuts = np.flatnonzero(np.r_[True, where[1:] != where[:-1]][: len(where)])
-            for a, b in zip(cuts, np.r_[cuts[1:], len(where)], strict=True):
-                part = chosen[a:b]
-                content = b"" if known else b"".join([spans[i] for i in part])
-                numbers = [_packed(x[part]) for x in (runs.doc, runs.start, runs.count)]
-                rows.append((int(where[a]), known, *numbers, content))
-        names = ["slice", "known", "docs", "starts", "counts", "content"]
-        types = (pa.int32(), pa.bool_(), *[pa.binary()] * 4)
-        columns = zip(*rows, strict=True)
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+            for number, part in _by_slice(_dealt_out(len(chosen), bits) if known else slices[chosen]):
+                part = chosen[part]
+                content = b"" if known else zstandard.compress(b"".join([spans[i] for i in part]))
+                rows.append((number, known, *(_packed(x[part]) for x in (runs.doc, runs.start, runs.count)), content))
+        yield _batch(rows, ["slice", "known", "docs", "starts", "counts", "content"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, spans, slices = [], [], []
         for batch in batches:
-            shared, crowded = (np.sort(batch.column(i).flatten().to_numpy(zero_copy_only=False)) for i in (2, 3))
+            batch = batch.filter(batch.column("_names").is_valid())
+            lists = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("_names", "_crowded"))
+            shared, crowded = map(np.sort, lists)
             for found, data, place in find_runs(*_texts(batch), length):
-                name = _short(found.representative, bits)
+                name = _short(found.representative, bits).astype(np.int32)
                 chosen = np.flatnonzero(_among(name, shared))
                 split = _among(name[chosen], crowded)
                 for part, single in ((chosen[~split], False), (chosen[split], True)):
@@ -293,7 +307,7 @@ def _marked(length: int):
     """Byte ranges of a slice's passages that also start in a document with a smaller id."""
 
     def run(table: pa.Table) -> pa.Table:
-        doc, start, end = [], [], []
+        doc, start, end = ([np.zeros(0, np.int64)] for _ in range(3))
         asked = []
         for row in table.to_pylist():
             docs, starts, counts = (_unpacked(row[c]) for c in ("docs", "starts", "counts"))
@@ -302,7 +316,7 @@ def _marked(length: int):
                 start.append(starts)
                 end.append(starts + counts + length - 1)
             else:
-                asked.append((docs, starts, counts, row["content"]))
+                asked.append((docs, starts, counts, zstandard.decompress(row["content"])))
         if asked:
             docs, starts, counts = (np.concatenate([a[i] for a in asked]) for i in range(3))
             data = np.frombuffer(b"".join([a[3] for a in asked]), np.uint8)
@@ -334,25 +348,27 @@ def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id, start, end``: byte ranges (UTF-8, ``end`` exclusive) of ``docs`` covered by
     passages of ``length`` bytes that also start in a document with a smaller ``doc_id``. Ranges of
     a document may overlap. Texts shorter than a passage, null texts and rows without an id have
-    none; rows that share an id count as one document."""
+    none; rows that share an id count as one document.
+
+    All columns of ``docs`` go along to the second round. A caller that joins the ranges to the same
+    ``docs`` by ``doc_id`` thus has Spark shuffle the texts once for both."""
     if length < 2 * PREFIX:
         raise ValueError(f"passages need at least {2 * PREFIX} bytes")
     work = Workspace(docs.sparkSession, "passages")
-    texts = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("bigint"), F.col("text").cast("string")
-    )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     bits = min(max((size // SLICE_BYTES).bit_length(), 4), 24)
 
-    sent = texts.mapInArrow(_representatives(length, bits), "slice int, known boolean, names binary, docs binary")
-    shared = work.store(sent.groupBy("slice").applyInArrow(_shared_names, "doc_id bigint, name bigint"))
-    crowded = shared.groupBy("name").count().where(F.col("count") >= CROWDED).select("name", F.lit(True).alias("crowded"))
-    flags = shared.join(crowded, "name", "left").groupBy("doc_id")
-    flags = flags.agg(F.collect_list("name").alias("names"), F.collect_list(F.when(F.col("crowded"), F.col("name"))).alias("crowded"))
+    columns = "slice int, known boolean, names binary, docs binary, sharing binary"
+    sent = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(_representatives(length, bits), columns)
+    shared = work.store(sent.groupBy("slice").applyInArrow(_shared_names, "doc_id bigint, name int"))
+    crowded = work.store(shared.where("doc_id is null").select("name", F.lit(True).alias("crowded")).distinct())
+    names = shared.where("doc_id is not null").join(crowded, "name", "left").groupBy(F.col("doc_id").alias("_names_id"))
+    names = names.agg(
+        F.collect_list("name").alias("_names"), F.collect_list(F.when(F.col("crowded"), F.col("name"))).alias("_crowded")
+    )
 
     columns = "slice int, known boolean, docs binary, starts binary, counts binary, content binary"
-    sent = texts.join(flags, "doc_id").select("doc_id", "text", "names", "crowded")
-    sent = sent.mapInArrow(_passages(length, bits), columns)
+    sent = docs.join(names, docs.doc_id == names._names_id, "left").mapInArrow(_passages(length, bits), columns)
     return sent.groupBy("slice").applyInArrow(_marked(length), "doc_id bigint, start bigint, end bigint")
 
 
@@ -366,9 +382,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with the repeated ranges cut out of ``text``, and ``n_chars``, if there, brought up
     to date. A character that a cut splits is dropped. Every row stays, also with nothing left."""
-    cleaned = _with_cuts(docs, length, pa.string())
+    own = "repeats_before" if "repeats" in docs.columns else "repeats"
+    cleaned = _with_cuts(docs.withColumnRenamed("repeats", own), length, pa.string())
     text = F.when(F.col("text").isNotNull(), F.col("repeats.kept"))
-    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    new = {"text": text, "n_chars": F.length(text).cast("bigint"), "repeats": F.col(own)}
     return cleaned.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 
