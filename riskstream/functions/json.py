@@ -10,22 +10,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def read_json(text: Column) -> Column:
+def read_json(text: Column, allow_nan: bool = False) -> Column:
     """The variant of a text that is exactly one JSON value, with white space around it at most;
     null for any other text: empty, cut off, with single quotes, or with anything after the value.
 
     Spark's readers stop after the first value. The text is therefore read as the first element of
-    an array whose second element is the text's hash, which nothing in the text can stand in for. A
-    bare ``NaN`` or ``Infinity`` counts as a number. Repeated member names are refused unless the
-    session sets ``spark.sql.variant.allowDuplicateKeys``, which keeps the last value.
+    an array whose second and last element is the text's hash, which nothing in the text can stand
+    in for. With ``allow_nan`` a bare ``NaN`` or ``Infinity`` counts as a number. Repeated member names
+    are refused unless the session sets ``spark.sql.variant.allowDuplicateKeys``, which keeps the
+    last value.
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
-    pair = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"})
+    if allow_nan:
+        pair = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"})
+    else:
+        pair = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
     whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "bigint") == mark)
     return F.when(whole, F.get(pair, 0))
 
 
+def read_object(text: Column, allow_nan: bool = False) -> Column:
+    """As :func:`read_json`, but null for anything other than a JSON object."""
+    return F.when(text.rlike(r"^[ \t\n\r]*\{"), read_json(text, allow_nan))
+
+
+def raw_element_texts(text: Column) -> Column:
+    """The elements of a JSON array text as compact JSON texts, with members and numbers as they
+    are written."""
+    pairs = F.arrays_zip(F.from_json(text, "array<string>").alias("raw"), F.from_json(text, "array<variant>").alias("value"))
+    return F.transform(pairs, lambda p: F.when(is_string(p["value"]) | p["raw"].isNull(), F.to_json(p["value"])).otherwise(p["raw"]))
+
+
 def at(v: Column, path: str) -> Column:
     """The variant at a JSON path ('$.a.b', '$.list[0]'); null where the path is missing."""
     return F.try_variant_get(v, path, "variant")
@@ -54,6 +70,13 @@ def is_integer(v: Column) -> Column:
     return F.coalesce(json_type(v) == "BIGINT", F.lit(False))
 
 
+def is_whole_number(v: Column) -> Column:
+    """A JSON number without fraction or exponent, of any length. Spark reads those beyond 64 bits
+    as decimals."""
+    long = F.coalesce(json_type(v).rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.lit(False))
+    return is_integer(v) | long
+
+
 def is_number(v: Column) -> Column:
     t = json_type(v)
     return F.coalesce((t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"), F.lit(False))
@@ -81,7 +104,7 @@ def as_double(v: Column) -> Column:
 def as_loose_int(v: Column) -> Column:
     """A JSON integer, or a JSON string of an optional sign and ASCII digits, as bigint."""
     s = F.try_variant_get(v, "$", "string")
-    from_text = F.when(is_string(v) & s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
+    from_text = F.when(is_string(v) & s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("bigint"))
     return F.coalesce(as_bigint(v), from_text)
 
 

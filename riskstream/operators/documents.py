@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskstream.operators.common import evaluate_once
 from riskstream.functions.json import (
+    as_bigint,
     as_double,
     as_string,
     at,
@@ -26,6 +27,7 @@ from riskstream.functions.json import (
     is_number,
     is_object,
     is_string,
+    read_object,
 )
 
 # A JSON text is an object when, after leading white space, it starts with '{'.
@@ -35,8 +37,7 @@ OBJECT_TEXT = r"^[ \t\n\r]*\{"
 def parsed(raw: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``doc``: the body parsed as a JSON object (null if it is not valid JSON or not an
     object)."""
-    v = F.try_parse_json(F.col(body))
-    return evaluate_once(raw, doc=F.when(F.col(body).rlike(OBJECT_TEXT), v))
+    return evaluate_once(raw, doc=read_object(F.col(body)))
 
 
 def latest_per_id(docs: DataFrame, id_col: str = "_id") -> DataFrame:
@@ -103,8 +104,6 @@ def field(path: str) -> Column:
 
 def int_field(path: str) -> Column:
     """A JSON number without fraction at a path, as bigint; anything else is null."""
-    from riskstream.functions.json import as_bigint
-
     return as_bigint(field(path))
 
 
@@ -175,8 +174,8 @@ def page(docs: DataFrame, order: list[Column], limit: int, offset: int = 0, posi
 
 def contains(value: Column, target_json: str) -> Column:
     """Containment (never null): an array holding an element that contains the target, an
-    object holding all target members (recursively), or equal scalars. Numbers compare as
-    numbers; a JSON string never equals a number."""
+    object holding all target members (recursively), or equal scalars. A scalar member is equal, not
+    an array with that element. Numbers compare as numbers; a JSON string never equals a number."""
     target = _json.loads(target_json)
     return F.coalesce(_contains(value, target), F.lit(False))
 
@@ -185,6 +184,9 @@ def _scalar_equals(v: Column, target) -> Column:
     if isinstance(target, bool):
         t = F.schema_of_variant(v)
         return (t == "BOOLEAN") & (F.try_variant_get(v, "$", "boolean") == F.lit(target))
+    if isinstance(target, int) and -(1 << 63) <= target < 1 << 63:
+        whole = as_bigint(v) == F.lit(target).cast("bigint")
+        return F.coalesce(whole, is_number(v) & (F.try_variant_get(v, "$", "decimal(38,10)") == F.lit(target)))
     if isinstance(target, (int, float)):
         return is_number(v) & (as_double(v) == F.lit(float(target)))
     if isinstance(target, str):
@@ -199,7 +201,8 @@ def _contains(v: Column, target) -> Column:
         out = is_object(v)
         for k, t in target.items():
             member = at(v, f"$.{k}") if k.isidentifier() else at(v, f"$['{k}']")
-            out = out & F.coalesce(_contains(member, t), F.lit(False))
+            same = _contains if isinstance(t, (dict, list)) else _scalar_equals
+            out = out & F.coalesce(same(member, t), F.lit(False))
         return out
     if isinstance(target, list):
         out = is_array(v)
@@ -418,8 +421,9 @@ def array_append(docs: DataFrame, where: Column, path: str, value: Column) -> Da
 def replace(docs: DataFrame, replacements: DataFrame) -> DataFrame:
     """Replace whole documents by ``_id`` (``replacements``: ``_id, doc``). Ids not in the
     collection are ignored (nothing is inserted) and a replacement never changes an ``_id``.
-    ``replaced`` marks the rows that changed."""
-    r = replacements.select(F.col("_id").alias("_rid"), F.col("doc").alias("_rdoc"))
+    Of several replacements for one ``_id`` the one with the greatest JSON text counts. ``replaced``
+    marks the rows that changed."""
+    r = replacements.groupBy(F.col("_id").alias("_rid")).agg(F.max_by("doc", F.to_json("doc")).alias("_rdoc"))
     joined = docs.join(r, docs["_id"] == r["_rid"], "left")
     fixed_id = _set_path(F.col("_rdoc"), ["_id"], F.col("_id").cast("variant"), False)
     return joined.withColumn("replaced", F.col("_rid").isNotNull()).withColumn(

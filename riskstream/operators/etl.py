@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A readable decimal amount: optional sign, digits with an optional fraction, optional exponent,
 # surrounded by optional spaces.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
 
 
 def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:

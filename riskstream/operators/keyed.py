@@ -58,8 +58,8 @@ def _extra(rows: DataFrame, cols: list[str], order: list[str | Column]) -> list[
     return [o for o in order if isinstance(o, str) and o not in cols and o in rows.columns]
 
 
-def append_strict(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Plain insert where a repeated or already-stored key is an error (nothing is appended).
+def check_new_keys(target: DataFrame, rows: DataFrame, key: str) -> None:
+    """Raise if a key of ``rows`` is null, repeated or already in ``target``.
 
     The checks are two small actions: a grouped count of the new keys and a semi join against
     the target; both stop at the first offending key.
@@ -71,6 +71,11 @@ def append_strict(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     stored = rows.select(key).join(target.select(key), key, "left_semi").limit(1).collect()
     if stored:
         raise KeyConflictError(f"{key} already stored: {stored[0][0]!r}")
+
+
+def append_strict(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Plain insert where a repeated or already-stored key is an error (nothing is appended)."""
+    check_new_keys(target, rows, key)
     return target.unionByName(rows.select(*target.columns))
 
 

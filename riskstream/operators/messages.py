@@ -10,19 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from riskstream.functions.json import as_double
+from riskstream.functions.json import as_bigint, as_double, as_string, at, read_json, read_object
 from riskstream.operators.common import evaluate_once
-from riskstream.schemas import TXN_COLUMNS
-
-# Wire form of a transaction: text fields, and the amount kept as a JSON value so that a number
-# (including a bare NaN literal) and a quoted string can be told apart in one parse.
-TXN_WIRE_SCHEMA = StructType(
-    [StructField(c, VariantType() if c == "amount" else StringType()) for c in TXN_COLUMNS]
-)
-
-CORRUPT = "_corrupt_record"
+from riskstream.schemas import TXN_COLUMNS, TXN_SCHEMA
 
 # Why a transaction message cannot be used, in the order the checks apply.
 REJECT_BAD_JSON = "bad_json"
@@ -30,69 +22,58 @@ REJECT_NO_TXN_ID = "no_txn_id"
 REJECT_NO_AMOUNT = "no_amount"
 
 
+# Seconds from 1970 to the end of the last year that a timestamp can hold in full, 294,246.
+LAST_SECOND = 9_223_339_708_800
+
+
 def message_text(value: Column) -> Column:
     """The message value as text (a binary value is read as UTF-8)."""
     return value.cast("string")
 
 
-def parse_single_json(text: Column) -> Column:
-    """The text as a variant when it is exactly one complete JSON value (object, array,
-    string, number, true, false or null, with surrounding white space); null when it is not
-    JSON, is empty, or has anything after the first value. The text is parsed once, wrapped in
-    an array, so trailing tokens make it invalid and a second value makes a second element."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull(), first)
-
-
-def parse_struct(text: Column, schema: StructType) -> Column:
-    """Parse JSON text into a struct with the schema plus ``_corrupt_record``, which holds the text
-    when it is not a JSON object (malformed, truncated, an array, a scalar or ``null``)."""
-    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
-    return F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT})
+def _member(data: Column, name: str, kind: DataType) -> Column:
+    """A member of a JSON object with the type asked for; null if it is missing or has another."""
+    value = at(data, f"$.{name}")
+    if isinstance(kind, StringType):
+        return as_string(value)
+    return as_double(value) if isinstance(kind, DoubleType) else as_bigint(value).try_cast(kind)
 
 
 def decode_messages(df: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
-    """Typed columns from JSON payloads: bad JSON or another JSON type gives nulls."""
+    """Text, double and integer columns from JSON payloads. A value that is not exactly one JSON
+    object gives nulls, and so does a member of another JSON type: a number is not text."""
     keep = keep or []
     decoded = evaluate_once(
         df.select(*keep, *([] if "value" in keep else ["value"])),
-        data=F.from_json(message_text(F.col("value")), schema),
+        _data=read_object(message_text(F.col("value")), allow_nan=True),
     )
-    return decoded.select(*keep, *[F.col(f"data.{f.name}").alias(f.name) for f in schema.fields])
+    return decoded.select(*keep, *[_member(F.col("_data"), f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def decode_transactions(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Transaction messages as the nine typed fields plus ``reject_reason``.
 
-    ``reject_reason`` is null for a usable row, else 'bad_json' (null value, invalid UTF-8, not
-    JSON, or not a JSON object), 'no_txn_id', or 'no_amount' (null, NaN or a JSON string).
-    A bare NaN literal is read as a number; text fields are kept exactly.
+    ``reject_reason`` is null for a usable row, else 'bad_json' (null value, invalid UTF-8, or not
+    exactly one JSON object), 'no_txn_id' (missing or not text), or 'no_amount' (missing, NaN or not
+    a number). A bare NaN literal is read as a number; text fields are kept exactly, and a field of
+    another JSON type is null.
     """
     keep = ["partition", "offset"] if keep is None else keep
     text = message_text(F.col("value"))
-    parsed = parse_struct(text, TXN_WIRE_SCHEMA)
     df = evaluate_once(
         messages.select(*keep, *([] if "value" in keep else ["value"])),
-        _null_value=F.col("value").isNull(),
-        _utf8=F.coalesce(F.is_valid_utf8(text), F.lit(False)),
-        _m=parsed,
+        _data=F.when(F.is_valid_utf8(text), read_object(text, allow_nan=True)),
     )
-    # Empty or blank text is not JSON; the reader returns no struct at all for it.
-    bad_json = (
-        F.col("_null_value") | ~F.col("_utf8") | F.col("_m").isNull() | F.col(f"_m.{CORRUPT}").isNotNull()
+    fields = evaluate_once(
+        df.select(*keep, F.col("_data").isNull().alias("_bad"), "_data"),
+        **{f"_{f.name}": _member(F.col("_data"), f.name, f.dataType) for f in TXN_SCHEMA.fields},
     )
-    amount = as_double(F.col("_m.amount"))
     reason = (
-        F.when(bad_json, F.lit(REJECT_BAD_JSON))
-        .when(F.col("_m.txn_id").isNull(), F.lit(REJECT_NO_TXN_ID))
-        .when(amount.isNull() | F.isnan(amount), F.lit(REJECT_NO_AMOUNT))
+        F.when(F.col("_bad"), F.lit(REJECT_BAD_JSON))
+        .when(F.col("_txn_id").isNull(), F.lit(REJECT_NO_TXN_ID))
+        .when(F.col("_amount").isNull() | F.isnan("_amount"), F.lit(REJECT_NO_AMOUNT))
     )
-    fields = [
-        F.when(~bad_json, amount if c == "amount" else F.col(f"_m.{c}")).alias(c) for c in TXN_COLUMNS
-    ]
-    return df.select(*keep, *fields, reason.alias("reject_reason"))
+    return fields.select(*keep, *[F.col(f"_{c}").alias(c) for c in TXN_COLUMNS], reason.alias("reject_reason"))
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -150,7 +131,7 @@ def route_to_jsonl(df: DataFrame, routes: dict[str, str], path: str) -> DataFram
     are not exactly one JSON value, are returned as rejects; nothing else is returned."""
     route = F.create_map(*[F.lit(x) for kv in routes.items() for x in kv])[F.col("topic")]
     text = message_text(F.col("value"))
-    parsed = parse_single_json(text)
+    parsed = read_json(text)
     ok = route.isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False)) & parsed.isNotNull()
     tagged = evaluate_once(df, route=route, _ok=ok, _line=F.to_json(parsed))
     (
@@ -167,8 +148,7 @@ def route_to_jsonl(df: DataFrame, routes: dict[str, str], path: str) -> DataFram
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Seconds since 1970-01-01 UTC (possibly fractional) as a zone-less timestamp, to the
-    microsecond, independent of the session time zone."""
-    secs = seconds.try_cast("decimal(18,6)")
-    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), secs
-    )
+    microsecond, independent of the session time zone; null beyond the range of timestamps."""
+    days = F.floor(F.when(F.abs(seconds) < LAST_SECOND, seconds) / 86400)
+    rest = (seconds - days * 86400).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest)

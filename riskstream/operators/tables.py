@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # 2 to the 64th: added to a negative 64-bit result to read it as unsigned.
 TWO_TO_64 = "18446744073709551616"
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def unsigned_64(c: Column) -> Column:
@@ -19,9 +19,11 @@ def unsigned_64(c: Column) -> Column:
 
 
 def int_div(a: Column, b) -> Column:
-    """Integer division truncated toward zero; null for a null operand or a zero divisor."""
-    divisor = b if isinstance(b, Column) else F.lit(b)
-    return F.try_divide(a.cast("decimal(20,0)"), divisor.cast("decimal(20,0)")).cast("bigint")
+    """Integer division truncated toward zero; null for a null operand, a zero divisor, or the one
+    quotient that 64 bits cannot hold (the smallest integer by -1)."""
+    divisor = (b if isinstance(b, Column) else F.lit(b)).cast("bigint")
+    quotient = F.call_function("div", a, F.when((divisor != 0) & (divisor != -1), divisor))
+    return F.when(divisor == -1, F.try_subtract(F.lit(0).cast("bigint"), a)).otherwise(quotient)
 
 
 def bit_not(c: Column) -> Column:

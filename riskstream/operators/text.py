@@ -15,7 +15,7 @@ from riskstream.functions.text import WORD_COUNT_SEPARATORS, unicode_tokens
 MAX_INLINE_LEXICON = 50_000
 
 # A 64-bit integer token: optional sign and ASCII digits (leading zeros allowed).
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 
 
 def word_count(df: DataFrame, col: str = "value") -> DataFrame:
@@ -53,16 +53,14 @@ def filter_lexicon(df: DataFrame, col: str, lexicon: DataFrame, max_words: int =
     """Rows whose text has a whole token in the lexicon, ignoring case; punctuation stays
     attached, so 'moron!' does not match 'moron'. Repeated rows stay repeated.
 
-    A small lexicon is inlined as an array literal (no join, works on streams). A large one is
-    matched on a batch by the line text: the distinct lines are split into distinct tokens and
+    A small lexicon is inlined as an array literal, without a join. A large one is matched by the
+    line text (in a stream, batch by batch): the distinct lines are split into distinct tokens and
     semi-joined with the lexicon, and the offending texts are semi-joined back, so identical
     lines are decided once and every copy is kept.
     """
     words = lexicon_words(lexicon, max_words)
     if words is not None:
         return df.filter(F.coalesce(offends(col, words), F.lit(False)))
-    if df.isStreaming:
-        raise ValueError("lexicon too large to inline for a stream; raise max_words")
     lines = df.select(F.col(col).alias("_line")).distinct()
     offending = (
         lines.select("_line", F.explode(F.array_distinct(unicode_tokens(F.lower(F.col("_line"))))).alias("word"))

@@ -127,10 +127,10 @@ WHERE t.txn_id IN (SELECT txn_id FROM model_replies)
 """
 
 
-def case_lookup(spark: SparkSession, data_dir: str, txn_id: str = DEFAULT_LOOKUP_ID) -> DataFrame:
+def case_lookup(spark: SparkSession, data_dir: str, id: str = DEFAULT_LOOKUP_ID) -> DataFrame:
     """One case by its exact transaction id, with its verdict (zero or one row)."""
     txns, preds, _ = _case_tables(spark, data_dir)
-    return cases.case_lookup(txns, preds, txn_id)
+    return cases.case_lookup(txns, preds, id)
 
 
 CASE_LOOKUP_SQL = f"""

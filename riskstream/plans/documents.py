@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.functions.json import as_loose_int, is_array, is_integer, is_number, is_object, is_string
+from riskstream.functions.json import (
+    as_loose_int,
+    is_array,
+    is_integer,
+    is_number,
+    is_object,
+    is_string,
+    is_whole_number,
+    raw_element_texts,
+)
 from riskstream.operators import documents as D
 from riskstream.operators import tables as T
 from riskstream.operators.keyed import write_new
@@ -35,7 +44,7 @@ def ingest_profile_docs(spark: SparkSession, data_dir: str, output: str | None =
 
 
 # The person schema: required members, and the JSON type each member must have when present.
-PERSON_RULES = {"name": is_string, "age": is_integer, "birthday": is_string, "address": is_object, "list": is_array}
+PERSON_RULES = {"name": is_string, "age": is_whole_number, "birthday": is_string, "address": is_object, "list": is_array}
 PERSON_REQUIRED = ["name", "age"]
 
 
@@ -88,7 +97,7 @@ def extract_profile_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         "body",
         D.text_field("$.address.city").alias("city"),
         F.when(is_integer(first), F.try_variant_get(first, "$", "bigint")).alias("first_item"),
-        D.list_texts("$.list").alias("items"),
+        F.when(is_array(D.field("$.list")), raw_element_texts(F.get_json_object("body", "$.list"))).alias("items"),
         F.when(is_object(notify), D.member_values_in_order(notify_text)).alias("notify"),
     )
     return D.with_numbers_named(paths, "body", "score", 5, "scores").drop("body")
@@ -121,7 +130,7 @@ def derive_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "age_div_10": T.int_div(a, 10),
             "s_mod_7": s % 7,
-            "s_sign": T.sign(F.try_subtract(s, F.lit(100))),
+            "s_sign": F.when(s > 100, 1).when(s < 100, -1).when(s == 100, 0),
             "not_s": T.bit_not(s),
             "s_shl_2": T.shift_left(s, 2),
             "s_xor_a": T.bit_xor(s, a),

@@ -23,3 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/riskstream/{label}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -6,16 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Quotes are doubled inside quoted text, which may hold line breaks, so a file is read by one task.
+# An empty field is null and a quoted empty one is an empty text; the null value is a private-use
+# character that no field consists of, because Spark would take the empty text for null otherwise.
+CSV_READ = {
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": "\ue000",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """A headerless CSV scan; every column is a string named ``_c0, _c1, ...``."""
-    return spark.read.option("header", "false").option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_READ).option("header", "false").option("inferSchema", "false").csv(path)
 
 
 def infer_csv_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> StructType:
     """Column types of a CSV file with a header. Numbers become int/long/double; everything else
     stays a string (dates and times are kept as written, not parsed)."""
     return (
-        spark.read.option("header", "true")
+        spark.read.options(**CSV_READ)
+        .option("header", "true")
         .option("inferSchema", "true")
         .option("samplingRatio", sampling_ratio)
         .option("preferDate", "false")
@@ -31,15 +45,10 @@ def infer_csv_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0
 def read_csv_typed(
     spark: SparkSession, path: str, schema: StructType | None = None, sampling_ratio: float = 1.0
 ) -> DataFrame:
-    """A CSV file with a header, with the given schema or inferred types. Empty fields are null."""
+    """A CSV file with a header, with the given schema or inferred types. Empty fields are null,
+    quoted empty ones are empty texts, and line breaks in quoted text are kept."""
     schema = schema or infer_csv_schema(spark, path, sampling_ratio)
-    return (
-        spark.read.option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(schema)
-        .csv(path)
-    )
+    return spark.read.options(**CSV_READ).option("header", "true").schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -48,6 +57,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

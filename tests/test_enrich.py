@@ -72,8 +72,7 @@ def test_explain_open_cases_matches_python(spark, data_root, where, scratch):
            for r in plans.explain_open_cases(spark, d, output=out).collect()}
     assert got == _expected_backfill(d)
     new_expl = spark.read.parquet(f"{out}/explanations")
-    old = pq.read_table(f"{d}/explanations.parquet").num_rows
-    assert new_expl.count() == old + sum(1 for v in got.values() if v[3])
+    assert new_expl.count() == sum(1 for v in got.values() if v[3])
 
 
 def test_explain_one_case(spark, sf001, scratch):
@@ -136,20 +135,35 @@ def test_build_prompts_matches_sql(spark, data_root, where):
     assert_same_rows(plans.build_case_prompts(spark, d), d, plans.BUILD_CASE_PROMPTS_SQL)
 
 
-def test_rerun_with_same_replies_stores_nothing_new(spark, sf001, scratch):
-    from pyspark.sql import functions as F
+def test_rerun_stores_nothing_new(spark, sf001, scratch):
+    out = f"{scratch}/explain"
+    first = plans.explain_open_cases(spark, sf001, output=out).collect()
+    stored = spark.read.parquet(f"{out}/explanations").count()
+    assert stored == sum(r.stored for r in first) > 0
+    again = plans.explain_open_cases(spark, sf001, output=out).collect()
+    # The cases that were not stored are exactly the ones still open.
+    assert {r.txn_id for r in again} == {r.txn_id for r in first if not r.stored}
+    assert not any(r.stored for r in again) and spark.read.parquet(f"{out}/explanations").count() == stored
 
-    from riskstream.operators.enrich import explain, latest_replies
-    from riskstream.operators.cases import open_cases
 
-    out = f"{scratch}/first"
-    first = plans.explain_open_cases(spark, sf001, output=out)
-    txns = spark.read.parquet(f"{sf001}/txn_store.parquet")
-    preds = spark.read.parquet(f"{sf001}/risk_predictions.parquet")
-    replies = latest_replies(spark.read.parquet(f"{sf001}/model_replies.parquet"))
-    after = spark.read.parquet(f"{out}/explanations")
-    again = explain(open_cases(txns, preds, after), replies)
-    assert again.filter(F.col("stored")).count() == 0
-    # The cases that were not stored are exactly the ones still open.
-    not_stored = {r.txn_id for r in first.filter(~F.col("stored")).collect()}
-    assert {r.txn_id for r in again.collect()} == not_stored
+def test_one_case_by_default_is_open(spark, sf001, scratch):
+    (row,) = plans.explain_one_case(spark, sf001, output=f"{scratch}/one").collect()
+    assert row.txn_id == min(_expected_backfill(sf001))
+
+
+def test_live_client_is_asked_only_about_open_cases(spark, sf0001, scratch):
+    # A made-up client for the test, which fails on every other call.
+    def factory():
+        calls = iter(range(10**6))
+
+        def client(case_id, prompt):
+            if next(calls) % 2:
+                raise TimeoutError("no answer")
+            return "Reason: large\nMitigation: call"
+
+        return client
+
+    first = plans.explain_cases(spark, sf0001, factory, output=f"{scratch}/live", steps=2).collect()
+    again = plans.explain_cases(spark, sf0001, factory, output=f"{scratch}/live", steps=2).collect()
+    assert {r.status for r in first} == {"ok", "error"}
+    assert {r.txn_id for r in again} == {r.txn_id for r in first if not r.stored}
