@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
         "stopped", F.col("limit") / F.col("weight") <= left / F.sum("weight").over(onwards)
     )
     free = F.sum("source_size").over(everywhere) - F.sum(F.when(F.col("stopped"), F.col("limit")).otherwise(0)).over(everywhere)
-    level = free / F.sum(F.when(F.col("stopped"), 0).otherwise(F.col("weight"))).over(everywhere)
+    level = F.try_divide(free, F.sum(F.when(F.col("stopped"), 0).otherwise(F.col("weight"))).over(everywhere))
     target = F.when(F.col("stopped"), F.col("limit")).otherwise(F.col("weight") * level).cast("double")
     return stopped.select("source", "source_size", "docs", target.alias("target"))
 
@@ -89,7 +89,7 @@ def mix_sources(docs: DataFrame, size: Column, shards: int = 16, seed: int = 17)
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     targets = work.store(source_targets(sources))
 
-    passes = F.least(F.lit(MAX_PASSES), F.floor(F.col("target") / F.col("source_size")))
+    passes = F.least(F.lit(MAX_PASSES), F.floor(F.try_divide("target", "source_size")))
     plan = targets.select(
         F.col("source").alias("_source"),
         "source_size",

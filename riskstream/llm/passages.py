@@ -206,8 +206,8 @@ def _dealt_out(count: int, bits: int) -> np.ndarray:
 
 def _by_slice(slices: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(slices, kind="stable")
-    cuts = np.flatnonzero(np.diff(slices[order], prepend=-1))
-    for a, b in zip(cuts, np.r_[cuts[1:], len(order)], strict=True):
+    cuts = np.flatnonzero(np.diff(slices[order], prepend=-1, append=-1))
+    for a, b in zip(cuts, cuts[1:], strict=False):
         yield int(slices[order[a]]), order[a:b]
 
 

@@ -12,6 +12,7 @@ MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 #: A host is rejected when more than this share of its documents is expected to fail.
 MAX_HOST_FAILURES = 0.5
+PRIOR_DOCS = 10
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -79,9 +80,10 @@ def host_failure_rates(verdicts: DataFrame) -> DataFrame:
     """``source, failure_rate`` from ``source, failed``: the share of failing documents, drawn
     towards that of all hosts the more the fewer documents a host has.
 
-    The beta prior has the mean and variance of the hosts' own rates. Hosts that all agree pull each
-    other as strongly as one more host with the documents of all; rows without a source are not a
-    host.
+    The beta prior has the mean and variance of the hosts' own rates, and weighs no less than
+    ``PRIOR_DOCS`` documents, so that a few failures do not condemn a small host. Hosts that all agree
+    pull each other as strongly as one more host with the documents of all; rows without a source are
+    not a host.
     """
     hosts = verdicts.where("source is not null").groupBy("source")
     hosts = hosts.agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("double")).alias("failures"))
@@ -89,7 +91,7 @@ def host_failure_rates(verdicts: DataFrame) -> DataFrame:
     mean = F.avg(F.col("failures") / F.col("docs")).over(everywhere)
     spread = F.coalesce(F.var_samp(F.col("failures") / F.col("docs")).over(everywhere), F.lit(0.0))
     agreeing = F.sum("docs").over(everywhere)
-    strength = F.when(spread > 0, F.least(agreeing, F.greatest(mean * (1 - mean) / spread - 1, F.lit(0.0))))
+    strength = F.when(spread > 0, F.least(agreeing.cast("double"), F.greatest(mean * (1 - mean) / spread - 1, F.lit(float(PRIOR_DOCS)))))
     strength = F.coalesce(strength, agreeing)
     rate = (F.col("failures") + mean * strength) / (F.col("docs") + strength)
     return hosts.select("source", rate.alias("failure_rate"))

@@ -36,7 +36,7 @@ def shard_by_bytes(docs: DataFrame, size: Column, order: list[str], shards: int)
     within = Window.partitionBy("_part").orderBy("_row")
     placed = ranged.join(work.store(totals), "_part")
     doubled_middle = 2 * (F.col("_size_before") + F.sum("_size").over(within)) - F.col("_size")
-    shard = F.least(F.lit(shards - 1), F.floor(doubled_middle * shards / (2 * F.col("_total"))))
+    shard = F.least(F.lit(shards - 1), F.floor(F.try_divide(doubled_middle * shards, 2 * F.col("_total"))))
     placed = placed.select(
         *kept,
         F.coalesce(shard, F.lit(0)).cast("int").alias("_shard"),
