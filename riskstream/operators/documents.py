@@ -85,10 +85,9 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     not_object = docs.filter(F.col("doc").isNull()).select(
         "received_at", "body", F.lit("not_a_json_object").alias("reason")
     )
-    losers = (
-        good.join(winners.select("_id", F.col("body").alias("_winner")), "_id")
-        .filter(F.col("body") != F.col("_winner"))
-        .select("received_at", "body", F.lit("lost_id_conflict").alias("reason"))
+    # By id and body, so that the different bodies of one id spread over the tasks.
+    losers = good.join(winners.select("_id", "body"), ["_id", "body"], "left_anti").select(
+        "received_at", "body", F.lit("lost_id_conflict").alias("reason")
     )
     return winners, not_object.unionByName(losers)
 
@@ -431,24 +430,29 @@ def replace(docs: DataFrame, replacements: DataFrame) -> DataFrame:
     ).drop("_rid", "_rdoc")
 
 
+def with_first(
+    rows: DataFrame, where: Column, order: list[Column] | None = None, limit: int | None = None,
+    key: str = "_id", flag: str = "first",
+) -> DataFrame:
+    """``rows`` with a column that is true for the matching ones, or for only the first ``limit`` of
+    them in ``order`` (by default that of ``key``). Any edit takes it as its condition, so several
+    edits can change the same first rows. A null condition does not match."""
+    hit = F.coalesce(where, F.lit(False))
+    if limit is None:
+        return rows.withColumn(flag, hit)
+    chosen = rows.filter(hit).orderBy(*(order or [F.col(key)])).limit(limit).select(F.col(key).alias("_chosen"))
+    joined = rows.join(chosen, rows[key] == F.col("_chosen"), "left")
+    return joined.withColumn(flag, F.col("_chosen").isNotNull()).drop("_chosen")
+
+
 def update_where(
     rows: DataFrame, where: Column, assignments: dict[str, Column], order: list[Column] | None = None, limit: int | None = None,
     key: str = "_id",
 ) -> tuple[DataFrame, int]:
     """Update matching rows, or only the first ``limit`` of them in ``order``; returns the new
-    rows (with ``updated``) and the number of rows updated. The chosen keys (at most ``limit``)
-    are broadcast into the join, so the big table is not shuffled."""
-    hit = F.coalesce(where, F.lit(False))
-    if limit is not None:
-        chosen = rows.filter(hit).orderBy(*(order or [F.col(key)])).limit(limit).select(F.col(key).alias("_k"))
-        flagged = rows.join(F.broadcast(chosen), rows[key] == F.col("_k"), "left").withColumn(
-            "updated", F.col("_k").isNotNull()
-        ).drop("_k")
-        count = chosen.count()
-    else:
-        flagged = rows.withColumn("updated", hit)
-        count = flagged.filter("updated").count()
-    out = flagged
+    rows (with ``updated``) and the number of rows updated."""
+    out = with_first(rows, where, order, limit, key, "updated")
+    count = out.filter("updated").count()
     for name, value in assignments.items():
         out = out.withColumn(name, F.when(F.col("updated"), value).otherwise(F.col(name)))
     return out, count
@@ -458,8 +462,5 @@ def delete_where(rows: DataFrame, where: Column, order: list[Column] | None = No
                  key: str = "_id") -> tuple[DataFrame, int]:
     """Delete matching rows (a row whose condition is null stays), or only the first ``limit``
     in ``order``; returns the remaining rows and the number deleted."""
-    hit = F.coalesce(where, F.lit(False))
-    if limit is not None:
-        chosen = rows.filter(hit).orderBy(*(order or [F.col(key)])).limit(limit).select(key)
-        return rows.join(F.broadcast(chosen), key, "left_anti"), chosen.count()
-    return rows.filter(~hit), rows.filter(hit).count()
+    flagged = with_first(rows, where, order, limit, key, "_deleted")
+    return flagged.filter("not _deleted").drop("_deleted"), flagged.filter("_deleted").count()

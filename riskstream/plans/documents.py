@@ -265,3 +265,26 @@ def delete_profiles_where(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining, count = D.delete_where(table, F.col("age") > 60)
     print(f"delete_profiles_where: {count} documents deleted")
     return remaining
+
+
+def edit_first_profiles(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """Send the ``limit`` oldest adults to review: set their status, mask an existing city, drop their
+    preferences and extend their lists, in one pass; the number edited is printed."""
+    age = D.int_field("$.age")
+    docs = D.with_first(profiles(spark, data_dir), age >= 18, [age.desc(), F.col("_id")], limit, flag="edited")
+    docs = docs.select("_id", "doc", "edited")
+    first = F.col("edited")
+    docs = D.set_field(docs, first, "status", D.json_value("review"))
+    docs = D.change_field(docs, first, "address.city", D.json_value("Unknown City"))
+    docs = D.unset_fields(docs, first, ["prefs"])
+    docs = D.array_insert(docs, first, "list", 0, D.json_value(7))
+    docs = D.array_append(docs, first, "list", D.json_value(100))
+    print("edited:", docs.filter("edited").count())
+    return docs.select(
+        "_id",
+        D.text_field("$.status").alias("status"),
+        D.text_field("$.address.city").alias("city"),
+        D.has_path("$.prefs").alias("has_prefs"),
+        D.list_texts("$.list").alias("list"),
+        "edited",
+    )

@@ -76,3 +76,21 @@ ORDER BY token
 def clean_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moderation word list: trimmed, lower-cased, without blanks or repeats."""
     return clean_words(read_table(spark, data_dir, "lexicon_words"))
+
+
+def monthly_customer_sales(spark: SparkSession, data_dir: str, threshold: float = 1000, output: str | None = None) -> DataFrame:
+    """Each customer's sales above the threshold per month. Repeated rows are one sale; sales without
+    a readable date are written to ``<output>/undated``."""
+    sales = etl.rename_positional(read_table(spark, data_dir, "receipts_raw"), SALES_COLUMNS)
+    sales = etl.filter_sales(sales, threshold).distinct()
+    text = F.col("sales_date")
+    day = F.coalesce(
+        F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date")),
+        F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"), text.try_cast("timestamp_ntz").cast("date")),
+        F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(text, "dd/MM/yyyy")),
+    )
+    dated = sales.withColumn("month", F.trunc(day, "month"))
+    undated = dated.filter("month is null").drop("month")
+    undated.write.mode("errorifexists").parquet(f"{output or new_job_dir(spark, 'monthly_sales')}/undated")
+    months = dated.filter("month is not null").groupBy("customer_id", "month")
+    return months.agg(F.count("*").alias("sales"), F.sum(F.trim("amount").cast("double")).alias("total_amount"))

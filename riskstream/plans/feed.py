@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskstream.functions.json import as_bigint, as_string, at, is_array, read_object
 from riskstream.operators import keyed, messages
+from riskstream.operators.common import evaluate_once
 from riskstream.schemas import LOG_SCHEMA, TXN_COLUMNS
 from riskstream.session import new_job_dir
 from riskstream.sources.messages import TopicSink
@@ -67,3 +69,45 @@ def publish_store_to_topic(
     if sink.kind == "files":
         return spark.read.parquet(sink.location).select("topic", "value")
     return sent.select("topic", "value")
+
+
+def feed_duplicate_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids with a payload that was sent more than once, to tell producer retries from
+    conflicting versions. Both aggregates are partial, so a hot id is no harder than others."""
+    usable = messages.usable(messages.decode_transactions(spread(read_table(spark, data_dir, "txn_feed"))))
+    versions = usable.groupBy(*TXN_COLUMNS).agg(F.count("*").alias("sent"))
+    ids = versions.groupBy("txn_id").agg(
+        F.sum("sent").alias("messages"),
+        F.count("*").alias("versions"),
+        (F.sum("sent") - F.count("*")).alias("resends"),
+        F.count_if(F.col("sent") > 1).alias("resent_versions"),
+    )
+    return ids.filter("resends > 0")
+
+
+def item_demand_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered of each shop item beside its last reported stock. The latest message counts, per
+    order and per item and warehouse."""
+    bus = spread(read_table(spark, data_dir, "bus_messages").filter(F.col("topic").isin("ecom-transactions", "ecom-inventory")))
+    parsed = evaluate_once(bus, data=read_object(messages.message_text(F.col("value"))))
+    member = lambda name: at(F.col("data"), f"$.{name}")
+    latest = F.struct("timestamp", "partition", "offset")
+
+    orders = parsed.select("topic", latest.alias("at"), as_string(member("order_id")).alias("order_id"), member("items").alias("items"))
+    orders = orders.filter((F.col("topic") == "ecom-transactions") & F.col("order_id").isNotNull() & is_array(F.col("items")))
+    orders = orders.groupBy("order_id").agg(F.max_by("items", "at").alias("items"))
+    items = orders.select("order_id", F.explode(F.try_variant_get("items", "$", "array<variant>")).alias("item"))
+    items = items.select("order_id", as_string(at(F.col("item"), "$.sku")).alias("sku"), as_bigint(at(F.col("item"), "$.qty")).alias("qty"))
+    per_order = items.dropna().groupBy("sku", "order_id").agg(F.sum("qty").alias("qty"))
+    demand = per_order.groupBy("sku").agg(F.count("*").alias("orders"), F.sum("qty").alias("units"))
+
+    stock = parsed.select(
+        "topic", latest.alias("at"), as_string(member("sku")).alias("sku"), as_string(member("warehouse")).alias("warehouse"),
+        as_bigint(member("on_hand")).alias("on_hand"),
+    )
+    stock = stock.filter("topic = 'ecom-inventory'").dropna().groupBy("sku", "warehouse")
+    stock = stock.agg(F.max_by("on_hand", "at").alias("on_hand")).groupBy("sku").agg(F.sum("on_hand").alias("on_hand"))
+    zero = F.lit(0).cast("bigint")
+    return demand.join(stock, "sku", "full").select(
+        "sku", F.coalesce("orders", zero).alias("orders"), F.coalesce("units", zero).alias("units"), "on_hand"
+    )
