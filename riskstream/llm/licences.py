@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskstream.llm.samples import hash_sample, sampled_texts
+
 NONE, UNKNOWN = "none", "unknown"
 
 #: Notices by licence family. ``unknown`` has terms that belong to none of the others.
@@ -157,9 +159,9 @@ def train(ordinary: list[str], copies: int = 60, steps: int = 300, seed: int = 1
 def fit_licences(docs: DataFrame, sample_docs: int = 300, max_chars: int = 10_000) -> LicenceModel:
     """Train with the paragraphs of up to ``sample_docs`` documents of at most ``max_chars``
     characters as ordinary ones, in hash order of their ids."""
-    chosen = docs.where(F.length("text") <= max_chars).select("doc_id", "text")
-    rows = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_docs).collect()
-    return train([p for r in rows for p in r.text.split("\n")][: 10 * sample_docs])
+    chosen = hash_sample(docs.where("doc_id is not null").select("doc_id"), sample_docs)
+    texts = sorted(r.text for r in sampled_texts(docs, chosen, max_chars).select("text").collect())
+    return train([p for text in texts for p in text.split("\n")][: 10 * sample_docs])
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, least: float = 0.6, least_match: float = 0.6) -> DataFrame:

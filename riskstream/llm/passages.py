@@ -43,8 +43,10 @@ CROWDED = 20_000
 #: Positions named at once, which keeps the arrays in the processor's cache, and the longest run.
 BLOCK = 1 << 16
 RUN = 32
+#: Rows whose texts are joined at once.
+ROWS = 512
 #: Passages or representatives that a task gathers before it sends them.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 
 _BYTE_NAMES = np.random.default_rng(2).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -123,11 +125,13 @@ def find_runs(ids: np.ndarray, texts: list[bytes], length: int) -> Iterator[tupl
         yield found, data, place[first]
 
 
-def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, list[bytes]]:
-    """Ids and texts of the rows that have both."""
+def _runs_of(batch: pa.RecordBatch, length: int) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
+    """The runs of the rows that have an id and a text, a few rows at a time to save memory."""
     batch = batch.filter(pc.and_(batch.column("doc_id").is_valid(), batch.column("text").is_valid()))
-    ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
-    return ids, [t.as_py().encode() for t in batch.column("text")]
+    for start in range(0, batch.num_rows, ROWS):
+        part = batch.slice(start, ROWS)
+        ids = part.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
+        yield from find_runs(ids, [t.as_py().encode() for t in part.column("text")], length)
 
 
 def _slices_of(names: np.ndarray, bits: int) -> np.ndarray:
@@ -181,7 +185,7 @@ def _representatives(length: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, docs, gathered = [], [], 0
         for batch in batches:
-            for runs, _, _ in find_runs(*_texts(batch), length):
+            for runs, _, _ in _runs_of(batch, length):
                 names.append(_short(runs.representative, bits))
                 docs.append(runs.doc)
                 gathered += len(runs.doc)
@@ -265,7 +269,7 @@ def _passages(length: int, bits: int):
             batch = batch.filter(batch.column("_names").is_valid())
             lists = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("_names", "_crowded"))
             shared, crowded = map(np.sort, lists)
-            for found, data, place in find_runs(*_texts(batch), length):
+            for found, data, place in _runs_of(batch, length):
                 name = _short(found.representative, bits).astype(np.int32)
                 chosen = np.flatnonzero(_among(name, shared))
                 split = _among(name[chosen], crowded)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 WINDOW = 16
 CHUNK_CHARS = 512
 #: Words and chunks remembered by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 REMEMBERED_CHUNKS = 20_000
 
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -95,6 +95,8 @@ class ChunkEncoder:
             decoded = self.tokenizer.decode(ids, skip_special_tokens=False)
         if len(self.words) >= REMEMBERED_WORDS:
             self.words.clear()
+        # Nearly always the same text; one copy of it is enough.
+        decoded = text if decoded == text else decoded
         found = self.words[text] = Encoded(len(ids), ",".join(map(str, ids)), decoded)
         return found
 

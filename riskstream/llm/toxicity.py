@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskstream.llm.samples import hash_sample, sampled_texts
+
 GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 17
 PASSAGE_WORDS = 16
@@ -78,7 +80,7 @@ def counted(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def averages(weights: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(weights[grams].astype(np.float64), starts) / counted(grams, starts)
+    return np.add.reduceat(weights[grams], starts, dtype=np.float64) / counted(grams, starts)
 
 
 def train(texts: list[str], toxic: list[int], dimensions: int = 8, rounds: int = 24, seed: int = 7) -> ToxicityModel:
@@ -91,7 +93,11 @@ def train(texts: list[str], toxic: list[int], dimensions: int = 8, rounds: int =
     labels = np.asarray(toxic, dtype=np.float32)
     if not 0 < labels.sum() < len(labels):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -5.0)
-    grams, starts, owner = passages(texts)
+    parts = [passages(texts[i : i + 100]) for i in range(0, len(texts), 100)]
+    before = np.cumsum([0, *(len(grams) for grams, _, _ in parts)])
+    grams = np.concatenate([p[0] for p in parts])
+    starts = np.concatenate([p[1] + n for p, n in zip(parts, before, strict=False)])
+    owner = np.concatenate([p[2] + 100 * i for i, p in enumerate(parts)])
     ends = np.r_[starts[1:], len(grams)]
     share = np.where(labels > 0, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum()))
     share_of_passage = (share / np.maximum(np.bincount(owner, minlength=len(texts)), 1))[owner]
@@ -143,12 +149,8 @@ def fit_toxicity(
     hash order of their ids, leaving out texts longer than ``max_chars``. Rows of ``labels``
     (``doc_id, toxic``) without a label, and null texts, are not used."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-    chosen = [
-        known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(docs_per_class)
-        for kind in (0, 1)
-    ]
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    rows = sample.where(F.length("text") <= max_chars).select("doc_id", "text", "toxic").collect()
+    chosen = [hash_sample(known.where(F.col("toxic") == kind), docs_per_class) for kind in (0, 1)]
+    rows = sampled_texts(docs, chosen[0].union(chosen[1]), max_chars).select("doc_id", "text", "toxic").collect()
     rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text))
     return train([r.text for r in rows], [r.toxic for r in rows])
 
@@ -165,8 +167,8 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def _in_blocks(model: ToxicityModel, texts: list[str], block_chars: int = 1 << 20) -> np.ndarray:
-    """Score texts in blocks of about a million characters, to bound the arrays of a task."""
+def _in_blocks(model: ToxicityModel, texts: list[str], block_chars: int = 1 << 18) -> np.ndarray:
+    """Score texts in blocks of some 260,000 characters, to bound the arrays of a task."""
     cuts = np.cumsum([len(t) for t in texts]) // block_chars
     edges = [0, *(np.flatnonzero(np.diff(cuts)) + 1), len(texts)] if texts else [0]
     parts = [model.score(texts[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
