@@ -79,6 +79,3 @@ LOG_SCHEMA = StructType(
         StructField("message", StringType()),
     ]
 )
-
-# Columns of a message-bus record (the layout a Kafka source delivers).
-MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]

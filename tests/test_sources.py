@@ -36,3 +36,17 @@ def test_corpus_and_lexicon_files(spark, scratch):
     with open(f"{scratch}/words.txt", "w") as f:
         f.write(" Moron\nmoron\n\t\n ÂNE \n")
     assert sorted(r.word for r in load_lexicon(spark, f"{scratch}/words.txt").collect()) == ["moron", "âne"]
+
+
+def test_topic_and_line_streams(spark, sf0001, scratch):
+    from riskstream.sources.messages import TopicSource, read_line_stream, read_topic
+
+    source = TopicSource("files", f"{sf0001}/bus_messages.parquet")
+    logs = read_topic(spark, source, "logs", stream=False)
+    bus = spark.read.parquet(f"{sf0001}/bus_messages.parquet")
+    assert logs.count() == bus.filter("topic = 'logs'").count() > 0
+    # Made-up lines for the test.
+    spark.createDataFrame([("one",), ("two  ",), ("",)], "value string").coalesce(1).write.text(f"{scratch}/lines")
+    query = read_line_stream(spark, "text", f"{scratch}/lines").writeStream.trigger(availableNow=True)
+    query.option("checkpointLocation", f"{scratch}/checkpoint").start(f"{scratch}/out").awaitTermination()
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["", "one", "two  "]
