@@ -78,8 +78,7 @@ def is_whole_number(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    t = json_type(v)
-    return F.coalesce((t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"), F.lit(False))
+    return F.coalesce(json_type(v).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.lit(False))
 
 
 def is_json_null(v: Column) -> Column:
