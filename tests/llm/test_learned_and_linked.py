@@ -50,7 +50,7 @@ def test_toxicity_without_labels_finds_nothing():
 @pytest.fixture(scope="module")
 def licence_model():
     ordinary = [f"ordinary words about {a} and the {b} of this work" for a in "abcdefgh" for b in "stuvwxyz"]
-    return licences.train(ordinary, copies=25)
+    return licences.train(ordinary)
 
 
 def test_licence_families(spark, licence_model, odd_docs, no_docs):
@@ -70,6 +70,22 @@ def test_licence_families(spark, licence_model, odd_docs, no_docs):
     assert licences.find_licences(odd_docs.union(no_docs), licence_model).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text, family",
+    # Made-up notices for the test.
+    [
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("License: MIT", "mit"),
+        ("ISC License", "isc"),
+        ("CC0 1.0 Universal", "cc0"),
+        ("Copyright (c) 2020 Jane Doe", "unknown"),
+        ("Licensed under the Zebra licence", "unknown"),
+    ],
+)
+def test_short_licence_wordings(licence_model, text, family):
+    assert [found[:2] for found in licence_model.find(text, 0.6)] == [(0, family)]
+
+
 # Embeddings
 
 
