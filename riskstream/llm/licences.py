@@ -357,10 +357,8 @@ def find_licences(docs: DataFrame, model: LicenceModel, least: float = 0.6, leas
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for number, paragraph in enumerate(text.as_py().split("\n")):
-                    for _, family, chance, match in model.find(paragraph, least):
-                        confirmed = family != UNKNOWN and match >= least_match
-                        rows.append((doc_id, number, family, chance, match, confirmed))
+                for found in model.find(text.as_py(), least):
+                    rows.append((doc_id, *found, found[1] != UNKNOWN and found[3] >= least_match))
             if rows:
                 types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.bool_()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]

@@ -86,6 +86,26 @@ def test_short_licence_wordings(licence_model, text, family):
     assert [found[:2] for found in licence_model.find(text, 0.6)] == [(0, family)]
 
 
+def test_licences_across_and_inside_lines(spark, licence_model):
+    header = (
+        "This program is free software: you can redistribute it and/or modify\n"
+        "it under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License"
+    )
+    # Made up for the test: a wrapped header, notices in a line of thousands of words, and two equal lines.
+    filler = "ordinary words about the other things " * 500
+    texts = {
+        1: (f"Some text.\n{header}\n\nMore text.", [(1, "gpl")]),
+        2: (f"{filler}Released under the MIT License. {filler}Licensed under CC BY 4.0.", [(0, "mit"), (0, "cc-by")]),
+        3: ("Released under the MIT License.\nReleased under the MIT License.", [(0, "mit"), (1, "mit")]),
+        4: ("The price of this.\nAll rights reserved.", [(1, "unknown")]),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id bigint, text string")
+    got = licences.find_licences(docs, licence_model).collect()
+    expected = {(i, *found, found[1] != "unknown") for i, (_, notices) in texts.items() for found in notices}
+    assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in got) == sorted(expected)
+
+
 # Embeddings
 
 
