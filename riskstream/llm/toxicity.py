@@ -1,6 +1,7 @@
 """Toxicity scores from character n-gram embeddings and a linear softmax.
 
-A text is read in passages of a few words. A passage is the average of the vectors of its
+A text is read in passages of a few words, or of a few characters where words are long or a script has
+no spaces. A passage is the average of the vectors of its
 words' character n-grams; a softmax layer on that average gives its probability of being toxic,
 and a document is as toxic as its most toxic passage. Vectors and layer are trained together on
 document labels. Words that were never seen share n-grams, and so vectors, with those that were.
@@ -21,12 +22,16 @@ from riskstream.llm.samples import hash_sample, sampled_texts
 GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 17
 PASSAGE_WORDS = 16
+PASSAGE_CHARS = 128
 FULL_PASSAGE = 200
 
 
 def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-gram buckets of every passage, where each passage starts among them, and
-    the text that each passage belongs to. Passages without an n-gram are left out."""
+    the text that each passage belongs to. Passages without an n-gram are left out.
+
+    Words beyond ``PASSAGE_CHARS`` characters are cut into passages of that length twice, the second time
+    half a length further on, so that what one cut divides is whole in the other."""
     spaced = [f" {' '.join(t.lower().split())} " for t in texts]
     chars = np.frombuffer("".join(spaced).encode("utf-32-le", "replace"), np.uint32)
     lengths = np.array([len(t) for t in spaced])
@@ -36,6 +41,11 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.cumsum(lengths) - lengths
     passage = (word - word[first][text_of]) // PASSAGE_WORDS
     passage = np.cumsum(np.r_[0, (np.diff(passage) != 0) | (np.diff(text_of) != 0)])
+    sizes = np.bincount(passage)
+    offset = np.arange(len(chars)) - (np.cumsum(sizes) - sizes)[passage]
+    long = sizes[passage] > PASSAGE_CHARS
+    pieces = [_numbered(passage, (offset + ahead) // PASSAGE_CHARS) for ahead in (0, PASSAGE_CHARS // 2)]
+    pieces[1] += pieces[0][-1] + 1
     keys = []
     for n in GRAM_SIZES:
         windows = max(len(chars) - n + 1, 0)
@@ -47,14 +57,22 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 inside &= ~space[i : i + windows]
         place = np.flatnonzero(inside & (text_of[:windows] == text_of[len(chars) - windows :]))
         mixed = mixed[place]
-        keys.append(passage[place] * BUCKETS + (mixed ^ (mixed >> np.uint32(15))) % np.uint32(BUCKETS))
+        bucket = (mixed ^ (mixed >> np.uint32(15))) % np.uint32(BUCKETS)
+        keys.append(pieces[0][place] * BUCKETS + bucket)
+        again = long[place]
+        keys.append(pieces[1][place[again]] * BUCKETS + bucket[again])
     keys = np.sort(np.concatenate(keys))
     keys = keys[np.diff(keys, prepend=-1) != 0]
     starts = np.flatnonzero(np.diff(keys // BUCKETS, prepend=-1))
-    owner = text_of[np.searchsorted(passage, keys[starts] // BUCKETS)]
+    owner = np.tile(text_of, 2)[np.searchsorted(np.concatenate(pieces), keys[starts] // BUCKETS)]
     return (keys % BUCKETS).astype(np.int32), starts, owner
 
 
+def _numbered(passage: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """A number for each piece of each passage, in the order of the text."""
+    return np.cumsum(np.r_[0, (np.diff(passage) != 0) | (np.diff(piece) != 0)])
+
+
 @dataclass
 class ToxicityModel:
     """``weights``: what each n-gram bucket adds to a passage's average; ``bias``: the rest."""

@@ -40,6 +40,18 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert no_docs.select(toxicity.toxicity_score(F.col("text"), model)).count() == 0
 
 
+def test_toxicity_of_long_texts_without_spaces():
+    # Made up for the test: random characters, and an insult at any place of a long text.
+    rng = random.Random(3)
+    letters = "".join(map(chr, range(0x4E00, 0x4E00 + 300)))
+    plain = lambda size: "".join(rng.choices(letters, k=size))
+    insulted = lambda size, at: plain(at) + "\u6efe\u86cb\u50bb\u74dc\u7b28" + plain(size - at)
+    known = [insulted(n, rng.randrange(n)) if i % 2 else plain(n) for i in range(400) for n in [rng.randint(50, 600)]]
+    model = toxicity.train(known, [i % 2 for i in range(400)])
+    scores = model.score([insulted(8000, 4000 + at) for at in range(0, 130, 5)] + [plain(8000) for _ in range(26)])
+    assert scores[:26].min() >= 0.5 > scores[26:].max()
+
+
 def test_toxicity_without_labels_finds_nothing():
     assert toxicity.train(["you idiot"], [1]).score(["you idiot", ""]).max() < 0.5
 
