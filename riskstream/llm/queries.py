@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.llm import licences, mixing, passages, quality, sharding, simhash, tokenize, toxicity, vectors
+from riskstream.llm import (
+    alignment,
+    byte_pairs,
+    infill,
+    licences,
+    mixing,
+    passages,
+    quality,
+    sharding,
+    simhash,
+    tokenize,
+    toxicity,
+    vectors,
+)
 from riskstream.llm.storage import Workspace
 from riskstream.sources.tables import read_table
 
@@ -100,3 +113,22 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level BPE tokens, with digests of its ids and of the text
     that they decode to."""
     return tokenize.encoding_digests(read_table(spark, data_dir, "documents"), tokenize.byte_bpe_file())
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece vocabulary share every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.align_tokenizers(docs, byte_pairs.rank_file(), alignment.piece_file())
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form and cuts, with digests of the transformed text and of
+    the text restored from it."""
+    frames = Workspace(spark, "frames").store(infill.text_frames(read_table(spark, data_dir, "documents")))
+    return infill.infill_digests(infill.planned_cuts(frames))
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens by the byte-level ranks, with digests of its ids and of the
+    bytes that they decode to."""
+    return byte_pairs.text_digests(read_table(spark, data_dir, "documents"), byte_pairs.rank_file())
