@@ -33,7 +33,7 @@ from riskstream.llm.byte_pairs import byte_pairs
 from riskstream.llm.storage import Workspace
 
 #: Texts are aligned together up to about this many characters.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 22
 
 _SPACE = re.compile(r"(?<=\S) (?=\S)")
 _ENDS_A, _ENDS_B, _WORD_A, _WORD_B = 1, 2, 4, 8
