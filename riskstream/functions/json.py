@@ -6,9 +6,27 @@ type the caller names, so that ``"35"`` is never taken for ``35`` unless the cal
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def last_name_wins(spark: SparkSession) -> Iterator[None]:
+    """Selections made inside read JSON objects that repeat a member name, and keep its last value.
+    Spark takes this setting into an expression when it is selected, so the session's own value comes
+    back at once and does not matter when the plan runs."""
+    before = spark.conf.get(_REPEATED_NAMES)
+    spark.conf.set(_REPEATED_NAMES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REPEATED_NAMES, before)
+
 
 def read_json(text: Column, allow_nan: bool = False) -> Column:
     """The variant of a text that is exactly one JSON value, with white space around it at most;
@@ -16,18 +34,37 @@ def read_json(text: Column, allow_nan: bool = False) -> Column:
 
     Spark's readers stop after the first value. The text is therefore read as the first element of
     an array whose second and last element is the text's hash, which nothing in the text can stand
-    in for. With ``allow_nan`` a bare ``NaN`` or ``Infinity`` counts as a number. Repeated member names
-    are refused unless the session sets ``spark.sql.variant.allowDuplicateKeys``, which keeps the
-    last value.
+    in for. With ``allow_nan`` a bare ``NaN`` or ``Infinity`` counts as a number.
+
+    Of members with the same name the last counts, if the column is selected by
+    :func:`riskstream.operators.common.evaluate_once` or inside :func:`last_name_wins`. Only a text that
+    also has a bare ``NaN`` must not repeat names below its top level.
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
-    if allow_nan:
-        pair = F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"})
-    else:
-        pair = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
-    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "bigint") == mark)
-    return F.when(whole, F.get(pair, 0))
+
+    def whole(pair: Column) -> Column:
+        fits = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "bigint") == mark)
+        return F.when(fits, F.get(pair, 0))
+
+    strict = whole(F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>"))
+    if not allow_nan:
+        return strict
+    options = {"allowSingleQuotes": "false"}
+    return F.coalesce(strict, whole(F.from_json(wrapped, "array<variant>", options)), _last_members(text, mark, options))
+
+
+def _last_members(text: Column, mark: Column, options: dict[str, str]) -> Column:
+    """An object text by its members, the last of each name."""
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"mark":'), mark.cast("string"), F.lit("}]"))
+    pair = F.from_json(wrapped, "array<map<string,variant>>", options)
+    members = F.map_entries(F.get(pair, 0))
+    last = F.filter(
+        members,
+        lambda m, i: ~F.exists(F.slice(members, i + 2, F.size(members)), lambda later: later["key"] == m["key"]),
+    )
+    fits = (F.size(pair) == 2) & (F.try_variant_get(F.try_element_at(F.get(pair, 1), F.lit("mark")), "$", "bigint") == mark)
+    return F.when(fits, F.call_function("to_variant_object", F.map_from_entries(last)))
 
 
 def read_object(text: Column, allow_nan: bool = False) -> Column:
@@ -81,6 +118,10 @@ def is_number(v: Column) -> Column:
     return F.coalesce(json_type(v).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.lit(False))
 
 
+def is_boolean(v: Column) -> Column:
+    return F.coalesce(json_type(v) == "BOOLEAN", F.lit(False))
+
+
 def is_json_null(v: Column) -> Column:
     return F.coalesce(json_type(v) == "VOID", F.lit(False))
 

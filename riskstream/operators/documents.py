@@ -24,9 +24,11 @@ from riskstream.functions.json import (
     at,
     element_texts,
     is_array,
+    is_boolean,
     is_number,
     is_object,
     is_string,
+    is_whole_number,
     read_object,
 )
 
@@ -141,6 +143,54 @@ def validate(docs: DataFrame, rules: dict, required: list[str]) -> DataFrame:
     return docs.withColumn("violations", violations).withColumn("valid", F.size("violations") == 0)
 
 
+#: The types that a schema can ask for.
+SCHEMA_TYPES = {
+    "object": is_object,
+    "array": is_array,
+    "string": is_string,
+    "number": is_number,
+    "integer": is_whole_number,
+    "boolean": is_boolean,
+}
+
+
+def validate_by_schema(docs: DataFrame, schema: dict, level: str = "strict") -> DataFrame:
+    """Check every ``doc`` against a nested schema; adds ``violations`` and ``valid`` as :func:`validate`.
+
+    A schema has ``type`` (see ``SCHEMA_TYPES``), and for objects ``properties`` (a schema per member)
+    and ``required`` (names of members). Violations name the member by its dotted path, sorted:
+    ``missing:address.city`` for a required one that is absent, ``type:address.city`` for one of another
+    type, JSON null included. The members of an absent or wrongly typed object are not checked, nor
+    are members that the schema does not name. Level ``off`` finds every document valid.
+
+    The schema is turned into columns when the plan is built; anything else in it is a ``ValueError``.
+    """
+    if level not in ("strict", "off"):
+        raise ValueError(f"no such level: {level!r}")
+    found = _schema_problems(F.col("doc"), schema, [])
+    violations = F.array_sort(F.array_compact(F.array(*found))) if level == "strict" and found else F.array()
+    return docs.withColumn("violations", violations.cast("array<string>")).withColumn("valid", F.size("violations") == 0)
+
+
+def _schema_problems(value: Column, schema: dict, names: list[str]) -> list[Column]:
+    """One column per check below ``value``: its violation, or null."""
+    if unknown := set(schema) - {"type", "properties", "required"}:
+        raise ValueError(f"not supported in a schema: {sorted(unknown)}")
+    properties, found = schema.get("properties", {}), []
+    if "type" in schema:
+        if schema["type"] not in SCHEMA_TYPES:
+            raise ValueError(f"no such type: {schema['type']!r}")
+        found.append(F.when(value.isNotNull() & ~SCHEMA_TYPES[schema["type"]](value), F.lit("type:" + ".".join(names))))
+    required = set(schema.get("required", []))
+    for name in sorted(required | set(properties)):
+        quote = '"' if "'" in name else "'"
+        member, path = at(value, f"$[{quote}{name}{quote}]"), [*names, name]
+        if name in required:
+            found.append(F.when(is_object(value) & member.isNull(), F.lit("missing:" + ".".join(path))))
+        found += _schema_problems(member, properties.get(name, {}), path)
+    return found
+
+
 def find(docs: DataFrame, condition: Column) -> DataFrame:
     """Documents whose condition is true (a null condition drops the document)."""
     return docs.filter(condition)

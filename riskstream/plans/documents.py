@@ -52,13 +52,56 @@ def validate_profile_docs(spark: SparkSession, data_dir: str, output: str | None
     """Check each document against the person schema; valid and rejected documents are written
     to separate outputs, and each document's verdict is returned."""
     checked = D.validate(profiles(spark, data_dir), PERSON_RULES, PERSON_REQUIRED)
-    out = output or new_job_dir(spark, "validated")
+    return _verdicts(checked, output or new_job_dir(spark, "validated"))
+
+
+def _verdicts(checked: DataFrame, out: str) -> DataFrame:
+    """Write valid and rejected documents below ``out``; every document's verdict is returned."""
     result = write_new(checked.select("_id", "body", "violations", "valid"), f"{out}/all")
     result.filter("valid").select("_id", "body").write.parquet(f"{out}/valid")
     result.filter(~F.col("valid")).select("_id", "body", "violations").write.parquet(f"{out}/rejected")
     return result.select("_id", "valid", "violations")
 
 
+# Where to reach a person: a full address, and whether they want mail.
+CONTACT_SCHEMA = {
+    "type": "object",
+    "required": ["address"],
+    "properties": {
+        "address": {
+            "type": "object",
+            "required": ["zip", "city"],
+            "properties": {"zip": {"type": "string"}, "city": {"type": "string"}},
+        },
+        "prefs": {
+            "type": "object",
+            "properties": {
+                "score": {"type": "number"},
+                "notify": {
+                    "type": "object",
+                    "required": ["email"],
+                    "properties": {"email": {"type": "boolean"}, "sms": {"type": "boolean"}},
+                },
+            },
+        },
+    },
+}
+
+
+def validate_profiles_by_schema(
+    spark: SparkSession,
+    data_dir: str,
+    schema: dict | None = None,
+    level: str = "strict",
+    output: str | None = None,
+) -> DataFrame:
+    """Check each document against a nested schema, by default that of the contact details; valid and
+    rejected documents are written to separate outputs, and each document's verdict is returned.
+    With level ``off`` every document is valid."""
+    checked = D.validate_by_schema(profiles(spark, data_dir), schema or CONTACT_SCHEMA, level)
+    return _verdicts(checked, output or new_job_dir(spark, "validated"))
+
+
 def find_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """People aged 30 to 40 (a JSON integer or a string of one) living in Lakeside or Greywater,
     or named 'Ana ...'."""

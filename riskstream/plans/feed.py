@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskstream.functions.json import as_bigint, as_string, at, is_array, read_object
+from riskstream.functions.json import as_bigint, as_string, at, is_array, read_json, read_object
 from riskstream.operators import keyed, messages
 from riskstream.operators.common import evaluate_once
+from riskstream.operators.paths import find_values
 from riskstream.schemas import LOG_SCHEMA, TXN_COLUMNS
 from riskstream.session import new_job_dir
 from riskstream.sources.messages import TopicSink
@@ -111,3 +112,15 @@ def item_demand_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.join(stock, "sku", "full").select(
         "sku", F.coalesce("orders", zero).alias("orders"), F.coalesce("units", zero).alias("units"), "on_hand"
     )
+
+
+ITEM_PATHS = ["$.items[*].sku", "$.items[*].*", "$**.sku"]
+
+
+def find_values_by_path(spark: SparkSession, data_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """Every value that wildcard paths reach in the messages of all topics, by default the item codes
+    and the fields of ordered items. Messages that are not valid JSON have none."""
+    bus = spread(read_table(spark, data_dir, "bus_messages")).select("topic", "partition", "offset", "value")
+    text = messages.message_text(F.col("value"))
+    parsed = evaluate_once(bus, data=F.when(F.is_valid_utf8(text), read_json(text)))
+    return find_values(parsed.drop("value"), "data", paths or ITEM_PATHS).select("topic", "partition", "offset", "path", "value")

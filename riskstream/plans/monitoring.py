@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskstream.functions.json import read_json
 from riskstream.operators import messages
+from riskstream.operators.common import evaluate_once
 from riskstream.streaming.jobs import SHOP_ROUTES
 from riskstream.operators.cases import with_predictions
 from riskstream.sources.tables import read_table, spread
@@ -79,8 +80,8 @@ def archive_counts(bus: DataFrame, routes: dict[str, str]) -> DataFrame:
     route = F.create_map(*[F.lit(x) for kv in routes.items() for x in kv])[F.col("topic")]
     text = messages.message_text(F.col("value"))
     routed = bus.filter(F.col("topic").isin(list(routes)))
-    ok = F.col("value").isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False)) & read_json(text).isNotNull()
-    flagged = routed.select(route.alias("route"), "topic", "partition", "offset", ok.alias("_ok"))
+    ok = F.is_valid_utf8(text) & read_json(text).isNotNull()
+    flagged = evaluate_once(routed.select(route.alias("route"), "topic", "partition", "offset", "value"), _ok=F.coalesce(ok, F.lit(False)))
     return flagged.groupBy("route", "topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("_ok"), 1)).alias("archived"),
