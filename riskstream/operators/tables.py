@@ -18,6 +18,16 @@ def unsigned_64(c: Column) -> Column:
     return F.when(c < 0, d + F.lit(TWO_TO_64).cast("decimal(20,0)")).otherwise(d).cast("decimal(20,0)")
 
 
+def to_unsigned_64(number: Column) -> Column:
+    """A double rounded once to an integer, halves away from zero, as an unsigned 64-bit number; null
+    for NaN and for integers outside that range."""
+    half = float(1 << 63)
+    whole = F.round(number, 0)
+    upper = (whole - half).try_cast("bigint").cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")
+    inside = F.when(whole < half, whole.try_cast("bigint").cast("decimal(20,0)")).otherwise(upper)
+    return F.when((whole >= 0) & (whole < 2 * half), inside).cast("decimal(20,0)")
+
+
 def int_div(a: Column, b) -> Column:
     """Integer division truncated toward zero; null for a null operand, a zero divisor, or the one
     quotient that 64 bits cannot hold (the smallest integer by -1)."""

@@ -79,6 +79,14 @@ def test_numbers_beyond_the_usual(spark):
     assert late[0].startswith("+5") and late[1:] == ["2026-01-01 00:00:00.123456", None]
 
 
+def test_unsigned_integers_are_rounded_once(spark):
+    cases = {
+        100.49999999999999: 100, 0.5: 1, -0.4: 0, -0.5: None, 2.5: 3, 1234567.5: 1234568, float("nan"): None, float("inf"): None,
+        2.0**63: 2**63, 2.0**64: None, 12345678901234567168.0: 12345678901234567168, 9007199254740993.0: int(9007199254740993.0),
+    }
+    assert column(spark, list(cases), "double", tables.to_unsigned_64) == list(cases.values())
+
+
 def test_digits_only(spark):
     lines = spark.createDataFrame([("3 4\r",), ("5\n 6",)], "value string")
     assert {r.value for r in text.explode_squares(lines).collect()} == {3, 6}
