@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -163,7 +165,34 @@ def test_live_client_is_asked_only_about_open_cases(spark, sf0001, scratch):
 
         return client
 
-    first = plans.explain_cases(spark, sf0001, factory, output=f"{scratch}/live", steps=2).collect()
-    again = plans.explain_cases(spark, sf0001, factory, output=f"{scratch}/live", steps=2).collect()
+    first = plans.explain_cases(spark, sf0001, factory, output=f"{scratch}/live", batch_cases=10).collect()
+    again = plans.explain_cases(spark, sf0001, factory, output=f"{scratch}/live", batch_cases=10).collect()
     assert {r.status for r in first} == {"ok", "error"}
     assert {r.txn_id for r in again} == {r.txn_id for r in first if not r.stored}
+
+
+def test_a_stopped_run_loses_one_batch_at_most(spark, sf001, scratch):
+    # A made-up client for the test. It notes whom it is asked about, and stops the run midway.
+    def factory(stop_after):
+        def make():
+            def client(case_id, prompt):
+                if stop_after is not None and len(os.listdir(f"{scratch}/asked")) >= stop_after:
+                    raise SystemExit("stopped")
+                with open(f"{scratch}/asked/{case_id}", "a") as file:
+                    file.write("asked\n")
+                return "Reason: large\nMitigation: call"
+
+            return client
+
+        return make
+
+    os.mkdir(f"{scratch}/asked")
+    cases = len(_expected_backfill(sf001))
+    with pytest.raises(Exception):
+        plans.explain_cases(spark, sf001, factory(cases // 2), output=f"{scratch}/live", batch_cases=20)
+    kept = spark.read.parquet(f"{scratch}/live/explanations").count()
+    plans.explain_cases(spark, sf001, factory(None), output=f"{scratch}/live", batch_cases=20)
+    assert spark.read.parquet(f"{scratch}/live/explanations").count() == cases
+    times = [len(open(f"{scratch}/asked/{name}").readlines()) for name in os.listdir(f"{scratch}/asked")]
+    # Hashes deal the cases out, so a batch may hold some more than 20.
+    assert len(times) == cases and kept > 0 and sum(times) - cases == cases // 2 - kept <= 40
