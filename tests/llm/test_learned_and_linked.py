@@ -146,6 +146,28 @@ def test_vector_groups_match_brute_force(spark, monkeypatch, part):
     assert sum(map(len, links.values())) > 400
 
 
+@pytest.mark.parametrize("part", [1024, 90])
+def test_dense_groups_of_vectors_match_brute_force(spark, monkeypatch, part):
+    monkeypatch.setattr(vectors, "PART", part)
+    rng = np.random.default_rng(3)
+    spread = np.repeat([0.01, 0.1, 0.3], 220)[:, None]
+    made = (rng.normal(size=64) + rng.normal(size=(660, 64)) * spread).astype(np.float32)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(made)] + [(1000 + i, made[i].tolist(), 0) for i in range(0, 660, 5)]
+    got = vectors.group_near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).collect()
+    exact = np.array([v for _, v, _ in rows], np.float64)
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    near = exact @ exact.T >= 0.98
+    np.fill_diagonal(near, False)
+    ids = np.array([i for i, _, _ in rows])
+    reach = ids.copy()
+    for _ in range(30):
+        reach = np.minimum(reach, np.where(near, reach, 10**6).min(axis=1))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {
+        int(i): (int(n), int(c)) for i, n, c in zip(ids, near.sum(axis=1), reach, strict=True)
+    }
+    assert (near.sum(axis=1) > 400).sum() > 440
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert vectors.group_near_vectors(empty).count() == 0
