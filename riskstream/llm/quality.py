@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskstream.llm.storage import Workspace
@@ -87,12 +87,11 @@ def host_failure_rates(verdicts: DataFrame) -> DataFrame:
     """
     hosts = verdicts.where("source is not null").groupBy("source")
     hosts = hosts.agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("double")).alias("failures"))
-    everywhere = Window.partitionBy()
-    mean = F.avg(F.col("failures") / F.col("docs")).over(everywhere)
-    spread = F.coalesce(F.var_samp(F.col("failures") / F.col("docs")).over(everywhere), F.lit(0.0))
-    agreeing = F.sum("docs").over(everywhere)
-    strength = F.when(spread > 0, F.least(agreeing.cast("double"), F.greatest(mean * (1 - mean) / spread - 1, F.lit(float(PRIOR_DOCS)))))
-    strength = F.coalesce(strength, agreeing)
+    rates = F.col("failures") / F.col("docs")
+    mean, spread, docs = hosts.agg(F.avg(rates), F.var_samp(rates), F.sum("docs")).first()
+    if mean is None:
+        return hosts.select("source", F.lit(0.0).alias("failure_rate"))
+    strength = min(docs, max(mean * (1 - mean) / spread - 1, PRIOR_DOCS)) if spread else docs
     rate = (F.col("failures") + mean * strength) / (F.col("docs") + strength)
     return hosts.select("source", rate.alias("failure_rate"))
 
