@@ -20,8 +20,11 @@ def shard_by_bytes(docs: DataFrame, size: Column, order: list[str], shards: int)
     column named ``place`` is replaced.
     """
     work = Workspace(docs.sparkSession, "shards")
-    kept = [c for c in docs.columns if c != "place"]
-    ranged = docs.select(*kept, size.cast("bigint").alias("_size")).repartitionByRange(*order).sortWithinPartitions(*order)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != "place"]
+    # The row travels as one value, so its columns may have any name.
+    ranged = docs.select(F.struct(*kept).alias("_doc"), size.cast("bigint").alias("_size"))
+    keys = [F.col(f"_doc.`{c}`") for c in order]
+    ranged = ranged.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ranged = work.store(ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()))
 
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,10 +41,10 @@ def shard_by_bytes(docs: DataFrame, size: Column, order: list[str], shards: int)
     doubled_middle = 2 * (F.col("_size_before") + F.sum("_size").over(within)) - F.col("_size")
     shard = F.least(F.lit(shards - 1), F.floor(F.try_divide(doubled_middle * shards, 2 * F.col("_total"))))
     placed = placed.select(
-        *kept,
+        "_doc",
         F.coalesce(shard, F.lit(0)).cast("int").alias("_shard"),
         (F.col("_rows_before") + F.row_number().over(within)).alias("_index"),
     )
     starts = work.store(placed.groupBy("_shard").agg(F.min("_index").alias("_start")))
     place = F.struct(F.col("_shard").alias("shard"), (F.col("_index") - F.col("_start")).alias("slot"))
-    return placed.join(starts, "_shard").select(*kept, place.alias("place"))
+    return placed.join(starts, "_shard").select("_doc.*", place.alias("place"))
