@@ -29,6 +29,8 @@ CHUNK_CHARS = 512
 #: Words and chunks remembered by one Python worker before it starts afresh.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_CHUNKS = 20_000
+#: Longer pieces, as scripts without spaces have, are not remembered, which bounds the memory in bytes.
+LONGEST_WORD = 128
 
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 _LATIN = re.compile(r"[\x20-\x7e\xc0-\u024f]*")
@@ -93,11 +95,13 @@ class ChunkEncoder:
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             decoded = self.tokenizer.decode(ids, skip_special_tokens=False)
-        if len(self.words) >= REMEMBERED_WORDS:
-            self.words.clear()
         # Nearly always the same text; one copy of it is enough.
         decoded = text if decoded == text else decoded
-        found = self.words[text] = Encoded(len(ids), ",".join(map(str, ids)), decoded)
+        found = Encoded(len(ids), ",".join(map(str, ids)), decoded)
+        if len(text) <= LONGEST_WORD:
+            if len(self.words) >= REMEMBERED_WORDS:
+                self.words.clear()
+            self.words[text] = found
         return found
 
     def _chunk(self, text: str) -> tuple[str, Encoded | None, str]:
@@ -112,9 +116,10 @@ class ChunkEncoder:
                 tail = middle.pop()
                 known = map(self.words.get, middle)
                 found = head, _joined([e or self._new_piece(w) for e, w in zip(known, middle, strict=True)]), tail
-            if len(self.chunks) >= REMEMBERED_CHUNKS:
-                self.chunks.clear()
-            self.chunks[text] = found
+            if len(text) <= 16 * CHUNK_CHARS:
+                if len(self.chunks) >= REMEMBERED_CHUNKS:
+                    self.chunks.clear()
+                self.chunks[text] = found
         return found
 
     def encode(self, text: str) -> Encoded:
