@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -340,10 +341,13 @@ def train(ordinary: list[str], copies: int = 200, steps: int = 300, seed: int =
 
 def fit_licences(docs: DataFrame, sample_docs: int = 300, max_chars: int = 10_000) -> LicenceModel:
     """Train with the paragraphs of up to ``sample_docs`` documents of at most ``max_chars``
-    characters as ordinary ones, in hash order of their ids."""
+    characters as ordinary ones, in hash order of their ids. Of more than ten paragraphs a document, on
+    average, a sample by hash is used."""
     chosen = hash_sample(docs.where("doc_id is not null").select("doc_id"), sample_docs)
     texts = sorted(r.text for r in sampled_texts(docs, chosen, max_chars).select("text").collect())
-    return train([p for text in texts for p in text.split("\n")][: 10 * sample_docs])
+    paragraphs = [p for text in texts for p in text.split("\n")]
+    by_hash = sorted(range(len(paragraphs)), key=lambda i: (crc32(paragraphs[i].encode()), i))
+    return train([paragraphs[i] for i in sorted(by_hash[: 10 * sample_docs])])
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, least: float = 0.6, least_match: float = 0.6) -> DataFrame:
