@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskstream.functions.replies import is_valid_reason
 from riskstream.operators import cases
+from riskstream.operators.groups import linked_groups
 from riskstream.sources.tables import read_table
 
 # A stored id used when case_lookup is called without one.
@@ -168,3 +169,19 @@ WHERE risk_reason IS NULL
    OR regexp_matches(risk_reason, '^[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')
    OR lower(risk_reason) = 'not found'
 """
+
+
+def linked_risk_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risky transactions in groups that share an address or a pair of accounts, directly or through
+    others, with the size of the group and how many of it have no explanation yet."""
+    store, verdicts, explained = _case_tables(spark, data_dir)
+    risky = cases.risky_transactions(store, verdicts).select("txn_id", "ip_address", "source_account", "dest_account")
+    accounts = F.struct("source_account", "dest_account")
+    pair = F.when(F.col("source_account").isNotNull() & F.col("dest_account").isNotNull(), F.to_json(accounts))
+    groups = linked_groups(risky, "txn_id", [F.col("ip_address"), pair])
+    known = explained.select("txn_id", F.lit(True).alias("explained")).distinct()
+    groups = groups.join(known, "txn_id", "left")
+    sizes = groups.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_cases"), F.count_if(F.col("explained").isNull()).alias("group_open")
+    )
+    return groups.join(sizes, "group_id").select("txn_id", "group_id", "group_cases", "group_open")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -71,6 +72,15 @@ BRANCH_SCHEMA = StructType(
     ]
 )
 
+# Stock reports of an item in a warehouse.
+STOCK_SCHEMA = StructType(
+    [
+        StructField("sku", StringType()),
+        StructField("warehouse", StringType()),
+        StructField("on_hand", LongType()),
+    ]
+)
+
 # Application log messages with an epoch-seconds time.
 LOG_SCHEMA = StructType(
     [
