@@ -20,7 +20,7 @@ from riskstream.llm import (
     vectors,
 )
 from riskstream.llm.storage import Workspace
-from riskstream.sources.tables import read_table
+from riskstream.sources.tables import read_table, spread
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
@@ -117,18 +117,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of the byte-level and the SentencePiece vocabulary share every document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread(read_table(spark, data_dir, "documents"))
     return alignment.align_tokenizers(docs, byte_pairs.rank_file(), alignment.piece_file())
 
 
 def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fill-in-the-middle form and cuts, with digests of the transformed text and of
     the text restored from it."""
-    frames = Workspace(spark, "frames").store(infill.text_frames(read_table(spark, data_dir, "documents")))
+    frames = Workspace(spark, "frames").store(infill.text_frames(spread(read_table(spark, data_dir, "documents"))))
     return infill.infill_digests(infill.planned_cuts(frames))
 
 
 def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens by the byte-level ranks, with digests of its ids and of the
     bytes that they decode to."""
-    return byte_pairs.text_digests(read_table(spark, data_dir, "documents"), byte_pairs.rank_file())
+    return byte_pairs.text_digests(spread(read_table(spark, data_dir, "documents")), byte_pairs.rank_file())
