@@ -11,7 +11,7 @@ them to a new location and never over a path the same plan reads.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,12 +46,17 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: str, order: list[str
 
 
 def upsert(target: DataFrame, rows: DataFrame, key: str, order: list[str | Column]) -> DataFrame:
-    """Keyed insert where the last write wins and replaces the whole stored row."""
+    """Keyed insert where the last write wins and replaces the whole stored row.
+
+    The new rows are read once, and both sides meet in a shuffle by key: no list of keys is sent to the
+    driver, however many ids the new rows have."""
     cols = target.columns
-    last = pick_per_key(rows.select(*cols, *_extra(rows, cols, order)), key, order, last=True)
-    last = last.select(*cols)
-    kept = target.join(last.select(key), key, "left_anti")
-    return kept.select(*cols).unionByName(last)
+    last = pick_per_key(rows.select(*cols, *_extra(rows, cols, order)), key, order, last=True).select(*cols)
+    keyless, keyed = target.filter(F.col(key).isNull()), target.filter(F.col(key).isNotNull())
+    both = keyed.withColumn("_new", F.lit(False)).unionByName(last.withColumn("_new", F.lit(True)))
+    replaced = F.max("_new").over(Window.partitionBy(key))
+    current = both.withColumn("_replaced", replaced).filter(F.col("_new") | ~F.col("_replaced"))
+    return keyless.unionByName(current.select(*cols))
 
 
 def _extra(rows: DataFrame, cols: list[str], order: list[str | Column]) -> list[str]:

@@ -75,3 +75,13 @@ def test_catalog_tables_are_created_once(spark):
     spark.createDataFrame([("x", 1, None)], CASE_TABLES["risk_predictions"]).write.insertInto("t_risk_predictions")
     again = {r.table_name: r.row_count for r in keyed.ensure_catalog_tables(spark, schemas).collect()}
     assert again["t_risk_predictions"] == 1 and spark.table("t_txn_store").schema == CASE_TABLES["txn_store"]
+
+
+def test_upsert_sends_no_keys_to_the_driver_and_keeps_other_rows(spark):
+    # Made-up rows for the test: keys that repeat or are null stay as they are unless replaced.
+    target = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3"), ("b", "3"), (None, "4"), (None, "4")], "k string, v string")
+    rows = spark.createDataFrame([("a", "5", 1), ("a", "6", 2), ("c", "7", 1), (None, "8", 1)], "k string, v string, o int")
+    merged = keyed.upsert(target, rows, "k", ["o"])
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    got = sorted(tuple(r) for r in merged.fillna("none").collect())
+    assert got == [("a", "6"), ("b", "3"), ("b", "3"), ("c", "7"), ("none", "4"), ("none", "4")]
