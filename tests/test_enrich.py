@@ -196,3 +196,18 @@ def test_a_stopped_run_loses_one_batch_at_most(spark, sf001, scratch):
     times = [len(open(f"{scratch}/asked/{name}").readlines()) for name in os.listdir(f"{scratch}/asked")]
     # Hashes deal the cases out, so a batch may hold some more than 20.
     assert len(times) == cases and kept > 0 and sum(times) - cases == cases // 2 - kept <= 40
+
+
+def test_a_batch_is_compared_only_with_explained_ids_of_its_own(spark, sf001, scratch, monkeypatch):
+    # A made-up client for the test.
+    compared = []
+    check = plans.keyed.check_new_keys
+
+    def counted(known, rows, key):
+        compared.append(known.count())
+        check(known, rows, key)
+
+    monkeypatch.setattr(plans.keyed, "check_new_keys", counted)
+    factory = lambda: lambda case_id, prompt: "Reason: large\nMitigation: call"
+    plans.explain_cases(spark, sf001, factory, output=f"{scratch}/live", batch_cases=100)
+    assert len(compared) > 1 and sum(compared) == spark.read.parquet(f"{sf001}/explanations.parquet").count()
