stored_rows_contradicted_by_feed: shuffle the feed once

Symptom: stored_rows_contradicted_by_feed wrote and read 156 MB of shuffle for 0.05 GB of input.
Evidence: the last message of each id was packed with its id, so Spark no longer knew that the rows were divided by id and shuffled them again for the join (66 MB); the first shuffle (76 MB) held the id, partition and offset twice.
Fix: pick_per_key returns the key it grouped by and shuffles each column once where the order names all other columns, as this query's order now does; the join with the store then uses the same division.
Effect: at 1 GB of input CPU 829 -> 841 s, shuffle 1.65 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 56 -> 61 s, peak JVM execution memory of a task 222 -> 222 MB; at 6 GB of input CPU 3741 -> 3392 s, shuffle 9.85 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 113 -> 99 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 844 -> 839 s, shuffle 1.65 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 58 -> 61 s, peak JVM execution memory of a task 222 -> 222 MB.

@@ -25,15 +25,19 @@ def _order_struct(order: list[str | Column]) -> Column:
 
 
 def pick_per_key(rows: DataFrame, key: str, order: list[str | Column], last: bool) -> DataFrame:
-    """One row per non-null key: the first (or last) in ``order``; the order must be total."""
+    """One row per non-null key: the first (or last) in ``order``; the order must be total.
+
+    An ``order`` that names every column but the key is the whole row. Each column is then shuffled
+    only once, and the result stays divided by the key, so a join on it needs no second shuffle.
+    """
+    groups = rows.filter(F.col(key).isNotNull()).groupBy(key)
+    if {o for o in order if isinstance(o, str)}.issuperset(c for c in rows.columns if c != key):
+        pick = F.max if last else F.min
+        found = groups.agg(pick(_order_struct(order)).alias("_row"))
+        return found.select(*[key if c == key else f"_row.{c}" for c in rows.columns])
     payload = F.struct(*[F.col(c) for c in rows.columns])
     pick = F.max_by if last else F.min_by
-    return (
-        rows.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(pick(payload, _order_struct(order)).alias("_row"))
-        .select("_row.*")
-    )
+    return groups.agg(pick(payload, _order_struct(order)).alias("_row")).select("_row.*")
 
 
 def insert_ignore(target: DataFrame, rows: DataFrame, key: str, order: list[str | Column]) -> DataFrame:

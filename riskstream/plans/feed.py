@@ -130,9 +130,9 @@ def stored_rows_contradicted_by_feed(spark: SparkSession, data_dir: str) -> Data
     """Stored transactions whose last usable message differs from them, with the names of the columns
     that differ. The store keeps the first row of an id, so nothing else shows these corrections."""
     usable = messages.usable(decoded_feed(spark, data_dir)).select("partition", "offset", *TXN_COLUMNS)
-    last = keyed.pick_per_key(usable, "txn_id", FEED_ORDER, last=True).alias("sent")
-    stored = read_table(spark, data_dir, "txn_store").select(*TXN_COLUMNS).alias("stored")
     fields = [c for c in TXN_COLUMNS if c != "txn_id"]
+    last = keyed.pick_per_key(usable, "txn_id", [*FEED_ORDER, *fields], last=True).alias("sent")
+    stored = read_table(spark, data_dir, "txn_store").select(*TXN_COLUMNS).alias("stored")
     differing = [F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"sent.{c}")), F.lit(c)) for c in fields]
     compared = stored.join(last, "txn_id").select("txn_id", "partition", "offset", F.array_compact(F.array(*differing)).alias("differing_fields"))
     return compared.filter(F.size("differing_fields") > 0)
