op4_toxicity: find a text's n-grams with half the work

Symptom: op4_toxicity took 270 CPU seconds per GB of input, 239 of them in the Python code that scores texts.
Evidence: a profile showed that the time went to sorting 64-bit keys, hashing each n-gram length from its first character, and some twenty calculations on 64-bit arrays with an entry for every character.
Fix: each hash goes on from the one that is a character shorter, keys have 32 bits where those are enough, and passages are found from the few places where they begin. Models and scores are bit for bit the same.
Effect: at 0.6 GB of input CPU 417 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2475 -> 1489 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 56 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 226 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -32,45 +32,59 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     Words beyond ``PASSAGE_CHARS`` characters are cut into passages of that length twice, the second time
     half a length further on, so that what one cut divides is whole in the other."""
-    spaced = [f" {' '.join(t.lower().split())} " for t in texts]
+    words = [t.lower().split() for t in texts]
+    spaced = [f" {' '.join(w)} " for w in words]
     chars = np.frombuffer("".join(spaced).encode("utf-32-le", "replace"), np.uint32)
+    letter = chars != 32
     lengths = np.array([len(t) for t in spaced])
-    space = chars == 32
-    text_of = np.repeat(np.arange(len(texts)), lengths)
-    word = np.cumsum(space & np.r_[~space[1:], False])
     first = np.cumsum(lengths) - lengths
-    passage = (word - word[first][text_of]) // PASSAGE_WORDS
-    passage = np.cumsum(np.r_[0, (np.diff(passage) != 0) | (np.diff(text_of) != 0)])
-    sizes = np.bincount(passage)
-    offset = np.arange(len(chars)) - (np.cumsum(sizes) - sizes)[passage]
-    long = sizes[passage] > PASSAGE_CHARS
-    pieces = [_numbered(passage, (offset + ahead) // PASSAGE_CHARS) for ahead in (0, PASSAGE_CHARS // 2)]
-    pieces[1] += pieces[0][-1] + 1
+    word = np.flatnonzero(~letter[:-1] & letter[1:])
+    nth = _places(np.array([len(w) for w in words]))
+    begin = np.sort(np.concatenate([first, word[(nth > 0) & (nth % PASSAGE_WORDS == 0)]]))
+    sizes = np.diff(begin, append=len(chars))
+    long = np.repeat(sizes > PASSAGE_CHARS, sizes)
+    cuts = [_cut(begin, sizes, ahead) for ahead in (0, PASSAGE_CHARS // 2)]
+    pieces = np.concatenate(cuts)
+    # A key is a piece's number and a bucket. Keys of 32 bits, enough for all but many or huge texts, sort faster.
+    kind = np.uint32 if len(pieces) * BUCKETS <= 1 << 32 else np.uint64
+    numbers = np.split(np.arange(len(pieces), dtype=kind) * kind(BUCKETS), [len(cuts[0])])
+    once, again = (np.repeat(n, np.diff(cut, append=len(chars))) for n, cut in zip(numbers, cuts, strict=True))
     keys = []
-    for n in GRAM_SIZES:
-        windows = max(len(chars) - n + 1, 0)
-        mixed = np.zeros(windows, np.uint32)
-        inside = np.ones(windows, bool)
-        for i in range(n):
-            mixed = (mixed ^ chars[i : i + windows]) * np.uint32(0x01000193)
-            if 0 < i < n - 1:
-                inside &= ~space[i : i + windows]
-        place = np.flatnonzero(inside & (text_of[:windows] == text_of[len(chars) - windows :]))
-        mixed = mixed[place]
-        bucket = (mixed ^ (mixed >> np.uint32(15))) % np.uint32(BUCKETS)
-        keys.append(pieces[0][place] * BUCKETS + bucket)
-        again = long[place]
-        keys.append(pieces[1][place[again]] * BUCKETS + bucket[again])
+    mixed = np.zeros(len(chars) + 1, np.uint32)
+    inside = np.ones(len(chars) + 1, bool)
+    for n in range(1, max(GRAM_SIZES) + 1):
+        # Each hash goes on from that of one character less. Only the ends of an n-gram may be spaces, so
+        # none reaches from one text into the next.
+        mixed = (mixed[:-1] ^ chars[n - 1 :]) * np.uint32(0x01000193)
+        inside = inside[:-1] & letter[n - 2 : -1] if n > 2 else inside[:-1]
+        if n in GRAM_SIZES:
+            bucket = (mixed ^ (mixed >> np.uint32(15))) & np.uint32(BUCKETS - 1)
+            keys.append((once[: len(mixed)] + bucket)[np.flatnonzero(inside)])
+            keys.append((again[: len(mixed)] + bucket)[np.flatnonzero(inside & long[: len(mixed)])])
     keys = np.sort(np.concatenate(keys))
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    starts = np.flatnonzero(np.diff(keys // BUCKETS, prepend=-1))
-    owner = np.tile(text_of, 2)[np.searchsorted(np.concatenate(pieces), keys[starts] // BUCKETS)]
-    return (keys % BUCKETS).astype(np.int32), starts, owner
+    keys = keys[_changes(keys)]
+    piece = keys // kind(BUCKETS)
+    starts = np.flatnonzero(_changes(piece))
+    owner = np.searchsorted(first, pieces[piece[starts]], "right") - 1
+    return (keys & kind(BUCKETS - 1)).astype(np.int32), starts, owner
 
 
-def _numbered(passage: np.ndarray, piece: np.ndarray) -> np.ndarray:
-    """A number for each piece of each passage, in the order of the text."""
-    return np.cumsum(np.r_[0, (np.diff(passage) != 0) | (np.diff(piece) != 0)])
+def _places(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on for the members of each group, given how many each has."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _cut(begin: np.ndarray, sizes: np.ndarray, ahead: int) -> np.ndarray:
+    """Where the pieces of all passages begin; the first piece of each is shorter by ``ahead``."""
+    pieces = (sizes - 1 + ahead) // PASSAGE_CHARS + 1
+    return np.repeat(begin, pieces) + np.maximum(_places(pieces) * PASSAGE_CHARS - ahead, 0)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
 
 
 @dataclass

@@ -1,6 +1,7 @@
 """Trained operators by held-out accuracy, and operators on vectors and tool calls by brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -56,6 +57,52 @@ def test_toxicity_without_labels_finds_nothing():
     assert toxicity.train(["you idiot"], [1]).score(["you idiot", ""]).max() < 0.5
 
 
+def plain_passages(texts):
+    """Owner and n-gram buckets of every passage, found one n-gram at a time."""
+    found = {}
+    for owner, text in enumerate(texts):
+        words = text.lower().split()
+        chunks = [words[i : i + toxicity.PASSAGE_WORDS] for i in range(0, len(words), toxicity.PASSAGE_WORDS)]
+        whole, begin = f" {' '.join(words)} ", 0
+        for number, chunk in enumerate(chunks):
+            size = len(" ".join(chunk)) + 1 + (number == len(chunks) - 1)
+            for offset in range(size):
+                for n in toxicity.GRAM_SIZES:
+                    gram = whole[begin + offset : begin + offset + n]
+                    if len(gram) < n or " " in gram[1:-1]:
+                        continue
+                    mixed = 0
+                    for c in gram:
+                        mixed = (mixed ^ ord(c)) * 0x01000193 % 2**32
+                    for cut in (0, 1) if size > toxicity.PASSAGE_CHARS else (0,):
+                        piece = (offset + cut * toxicity.PASSAGE_CHARS // 2) // toxicity.PASSAGE_CHARS
+                        found.setdefault((cut, owner, number, piece), set()).add((mixed ^ mixed >> 15) % toxicity.BUCKETS)
+            begin += size
+    return [(key[1], sorted(found[key])) for key in sorted(found)]
+
+
+def test_passages_equal_those_found_one_by_one():
+    # Made up for the test: empty and blank texts, spaces of other kinds, short, long and repeated words.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("aB\u00e9\u6f22", k=rng.choice([1, 2, 5, 9, 127, 128, 300])))
+    texts = ["", " ", "a", "a b", "\u3000ab\u2003 abc\n", "same same same", "", *[" ".join(word() for _ in range(rng.randrange(60))) for _ in range(30)]]
+    for some in (texts, [""], [*texts, *["abc"] * 40_000]):  # the last has more passages than keys of 32 bits can number
+        grams, starts, owner = toxicity.passages(some)
+        assert [(o, g.tolist()) for o, g in zip(owner, np.split(grams, starts[1:]), strict=False)] == plain_passages(some)
+
+
+def test_passages_take_little_memory():
+    # Made up for the test: as many characters as are scored at a time.
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 10))) for _ in range(400)) for _ in range(100)]
+    tracemalloc.start()
+    try:
+        toxicity.passages(texts)
+        assert tracemalloc.get_traced_memory()[1] < 110 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
 # Licences
 
 
